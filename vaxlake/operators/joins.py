@@ -1,0 +1,23 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast. Lookups, catalogues and
+# per-group summaries sit far below it; anything larger is shuffle-joined.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Mark ``df`` for broadcast only when its counted size is at most ``max_rows``.
+
+    Returns the (possibly hinted) frame and whether it will be broadcast. The
+    count is one cheap job over a small table; a large side is returned
+    unhinted so the planner shuffle-joins it.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
