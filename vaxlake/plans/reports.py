@@ -22,6 +22,7 @@ from vaxlake.functions import (
 from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.lookups import homologation, map_vaccine
 from vaxlake.operators.quality import keep_first_by_key
+from vaxlake.operators.registry import registry_sex
 from vaxlake.operators.persons import dose_facts, id_as_number, person_id, with_province
 from vaxlake.operators.sequences import prefix_max_before
 from vaxlake.operators.stats import exact_median
@@ -626,14 +627,6 @@ where num_iden is not null and num_iden <> ''
 group by num_iden
 """
 
-GENDER_TO_SEX = {"male": "HOMBRE", "female": "MUJER", "other": "INTERSEXUAL"}
-
-
-def registry_sex(c: str = "gender"):
-    m = F.create_map(*[x for k, v in GENDER_TO_SEX.items() for x in (F.lit(k), F.lit(v))])
-    return F.try_element_at(m, F.col(c))
-
-
 def registry_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Birth dates and sexes recorded with doses that disagree with the registry's official row."""
     src = SourceTables(spark, source_dir)
