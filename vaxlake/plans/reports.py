@@ -699,3 +699,61 @@ select count(*) filter (where r.id is null) as solo_covid, count(*) filter (wher
        count(*) filter (where c.id is not null and r.id is not null) as ambos
 from c full join r on c.id = r.id
 """
+
+
+# -- record linkage -----------------------------------------------------------------------
+
+def person_links(events: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes (normalised IDs of both sources) and (node, signature) pairs.
+
+    A signature is (surnames, given names, birth date), names normalised; a
+    signature with a missing or empty part, or the sentinel birth date, links
+    nothing.
+    """
+    def side(df, id_col, family, given, birth):
+        return df.select(
+            person_id(id_col).alias("node"),
+            norm(family).alias("__f"), norm(given).alias("__g"), calendar_date(birth).alias("__b"),
+        ).where(F.col("node").isNotNull())
+
+    rows = side(events, "num_iden", "apellidos", "nombres", "fecha_nacimiento").unionByName(
+        side(registry, "identifier_value", "name_family", "name_given", "birthdate"))
+    nodes = rows.select("node").distinct()
+    linkable = (
+        F.col("__f").isNotNull() & (F.col("__f") != "") & F.col("__g").isNotNull() & (F.col("__g") != "")
+        & F.col("__b").isNotNull() & (F.col("__b") != F.lit(SENTINEL_DATE))
+    )
+    pairs = rows.where(linkable).select("node", F.struct("__f", "__g", "__b").alias("sig"))
+    return nodes, pairs
+
+
+def link_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of person IDs whose records share full name and birth date, across doses and the registry."""
+    from vaxlake.operators.graph import connected_components
+
+    src = SourceTables(spark, source_dir)
+    nodes, pairs = person_links(src.dosis_covid, src.mpi_persona)
+    labels = connected_components(nodes, pairs)
+    sizes = labels.groupBy("label").agg(_count().alias("tamano"))
+    return labels.join(sizes, "label").select(F.col("node").alias("num_iden"), F.col("label").alias("grupo"),
+                                              "tamano")
+
+
+def _link_side_sql(table, id_col, family, given, birth):
+    return (f"select nullif({D.norm(id_col)}, '') as node, {D.norm(family)} as f, {D.norm(given)} as g, "
+            f"cast({birth} as date) as b from {table}")
+
+
+LINK_PERSON_RECORDS_SQL = f"""
+with recursive r as (
+  {_link_side_sql('dosis_covid', 'num_iden', 'apellidos', 'nombres', 'fecha_nacimiento')}
+  union all
+  {_link_side_sql('mpi_persona', 'identifier_value', 'name_family', 'name_given', 'birthdate')}),
+nodes as (select distinct node from r where node is not null),
+p as (select distinct node, f, g, b from r where node is not null and f <> '' and g <> '' and b is not null
+      and b <> {D.SENTINEL}),
+e as (select distinct a.node as src, c.node as dst from p a join p c on a.f = c.f and a.g = c.g and a.b = c.b),
+cc(node, lbl) as (select node, node from nodes union select e.dst, cc.lbl from cc join e on cc.node = e.src),
+g as (select node, min(lbl) as grupo from cc group by node)
+select node as num_iden, grupo, count(*) over (partition by grupo) as tamano from g
+"""
