@@ -157,7 +157,7 @@ def parse_dates(df: DataFrame, column: str, pattern: str, strict: bool = False)
     c = F.col(column)
     if strict:
         return df.withColumn(column, F.to_date(c, pattern))
-    return df.withColumn(column, F.try_to_date(c, F.lit(pattern)))
+    return df.withColumn(column, F.try_to_date(c, pattern))
 
 
 def add_age(df: DataFrame, born: str = BIRTH_DATE, given: str = EVENT_DATE) -> DataFrame:

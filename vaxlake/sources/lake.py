@@ -135,6 +135,13 @@ class Lake:
             self._fs.delete(trash, True)
 
 
+def reload_table(lake: Lake, name: str, folder: str) -> DataFrame:
+    """Empty a lake table and reload it from every Parquet file in ``folder``, all or nothing."""
+    rows = lowercase_columns(lake.spark.read.parquet(folder))
+    lake.replace(name, rows)
+    return lake.read(name)
+
+
 def lowercase_columns(df: DataFrame) -> DataFrame:
     """Lower-case every column name; two names that collide raise."""
     lowered = [c.lower() for c in df.columns]
