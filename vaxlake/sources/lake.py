@@ -62,9 +62,14 @@ class Lake:
         return lowercase_columns(df)
 
     # -- writing -----------------------------------------------------------
-    def _commit(self, name: str, df: DataFrame, max_records_per_file: int | None = None) -> str:
-        batch = uuid.uuid4().hex
-        staging = f"{self.root}/_staging/{batch}"
+    def has_batch(self, name: str, batch_id: str) -> bool:
+        """True when a batch with this id has been committed to the table."""
+        return self._fs.exists(self._Path(f"{self.path(name)}/b-{batch_id}"))
+
+    def _commit(self, name: str, df: DataFrame, max_records_per_file: int | None = None,
+                batch_id: str | None = None) -> str:
+        batch = batch_id or uuid.uuid4().hex
+        staging = f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}"
         w = df.write.mode("errorifexists")
         if max_records_per_file:
             w = w.option("maxRecordsPerFile", max_records_per_file)
@@ -77,19 +82,26 @@ class Lake:
             raise OSError(f"could not commit batch {batch} of {name}")
         return target.toString()
 
-    def create_if_absent(self, name: str, schema: StructType) -> bool:
+    def create_if_absent(self, name: str, schema: StructType | str) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when created."""
         if self._batches(name):
             return False
         self._commit(name, self.spark.createDataFrame([], schema).coalesce(1))
         return True
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append ``df`` as one committed batch; columns are aligned by name."""
+    def append(self, name: str, df: DataFrame, batch_id: str | None = None) -> bool:
+        """Append ``df`` as one committed batch; columns are aligned by name.
+
+        With ``batch_id`` the append is idempotent: a batch id already
+        committed is skipped (returns False), so a retried micro-batch lands once.
+        """
+        if batch_id is not None and self.has_batch(name, batch_id):
+            return False
         if self._batches(name):
             current = self.read(name)
             df = df.select(*current.columns)
-        self._commit(name, df)
+        self._commit(name, df, batch_id=batch_id)
+        return True
 
     def append_new_keys(self, name: str, batch: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
         """Create the table from ``batch`` if absent, else append the batch rows whose key is new.
