@@ -162,3 +162,44 @@ select cast(c.id_vac_depu as bigint) as id, c.id_vac_depu, {_sid('c.tipo_iden',
        c.fecha_aplicacion_final as fecha_vacunacion, c.punto_vacunacion as centro_vacunacion
 from c left join f on c.unicodigo = f.uni_codigo
 """
+
+_CALENDAR_SQL = """
+(select cast(strftime(d, '%Y%m%d') as bigint) as id from
+  (select cast(unnest(generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) as date) as d))
+"""
+
+_STAR_SQL = {
+    "dim_tiempo": _CALENDAR_SQL,
+    "dim_establecimiento": f"({BUILD_FACILITY_DIMENSION_SQL})",
+    "dim_dpa_geografico": f"({BUILD_GEOGRAPHY_DIMENSION_SQL})",
+    "dim_persona": f"({BUILD_PERSON_DIMENSION_SQL})",
+    "dim_vacuna": f"({BUILD_VACCINE_DIMENSION_SQL})",
+    "dim_profesional": f"({BUILD_PROFESSIONAL_DIMENSION_SQL})",
+    "dim_dpa_administrativo": "(select cast(null as bigint) as id where false)",
+    "fact_vacunacion": f"({BUILD_DOSE_FACT_SQL})",
+}
+
+
+def _integrity_sql() -> str:
+    ctes = ",\n".join(f"{name} as {sql}" for name, sql in _STAR_SQL.items())
+    parts = []
+    for name in star.STAR_TABLES:
+        parts.append(f"select '{name}' as tabla, 'pk_duplicado' as regla, "
+                     f"cast(coalesce(sum(n), 0) as bigint) as violaciones from "
+                     f"(select id, count(*) as n from {name} where id is not null group by id having count(*) > 1)")
+        parts.append(f"select '{name}', 'pk_nulo', count(*) from {name} where id is null")
+    for fk, dim in star.FACT_FOREIGN_KEYS.items():
+        parts.append(f"select 'fact_vacunacion', 'fk_{fk}', count(*) from fact_vacunacion "
+                     f"where {fk} is not null and {fk} not in (select id from {dim} where id is not null)")
+    return f"with {ctes}\n" + "\nunion all\n".join(parts)
+
+
+CHECK_STAR_INTEGRITY_SQL = _integrity_sql()
+
+BUILD_STAR_SCHEMA_SQL = f"""
+with checks as ({CHECK_STAR_INTEGRITY_SQL}),
+{",".join(f"c_{name} as (select '{name}' as tabla, count(*) as filas from {sql} x)" for name, sql in _STAR_SQL.items())}
+select c.tabla, c.filas, cast(v.violaciones as bigint) as violaciones from (
+  {" union all ".join(f"select * from c_{name}" for name in _STAR_SQL)}) c
+join (select tabla, sum(violaciones) as violaciones from checks group by tabla) v on c.tabla = v.tabla
+"""
