@@ -16,13 +16,16 @@ def keep_first_by_key(df: DataFrame, keys: dict[str, Column], order: Column) ->
 
     ``min_by`` over a struct of the row is a partial aggregate, so each task
     keeps one candidate per key before the shuffle: a key holding a third of
-    the table moves one row per task, not its rows. Rows tied on the order
-    value give any one of them.
+    the table moves one row per task, not its rows. Rows tied on ``order``
+    are resolved by the row itself (column by column, NULL first), so the
+    choice is the same on every run and every partitioning.
     """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
+    tiebreak = F.struct(*[x for c in cols for x in (F.col(c).isNotNull(), F.col(c))])
     picked = (
-        df.select(*[v.alias(k) for k, v in keys.items()], row.alias("__row"), order.alias("__ord"))
+        df.select(*[v.alias(k) for k, v in keys.items()], row.alias("__row"),
+                  F.struct(order, tiebreak).alias("__ord"))
         .groupBy(*keys.keys())
         .agg(F.min_by("__row", "__ord").alias("__row"))
     )

@@ -96,6 +96,25 @@ def vaccine_name(c: str) -> str:
             f"case when {v} = '' then 'DESCONOCE' else {v} end)")
 
 
+def tiebreak(columns) -> str:
+    """ORDER BY items that break ties by whole rows, column by column, NULL first."""
+    cols = [c.strip() for c in columns.split(",")] if isinstance(columns, str) else list(columns)
+    return ", ".join(f"{c} nulls first" for c in cols)
+
+
+CLEANED_COLUMNS = (
+    "id_vac_depu, fecha_aplicacion, punto_vacunacion, unicodigo, tipo_iden, num_iden, apellidos, nombres, "
+    "nombres_completos, sexo, fecha_nacimiento, nacionalidad, pobla_vacuna, grupo_riesgo, nombre_vacuna, "
+    "lote_vacuna, dosis_aplicada, profesional_aplica, iden_profesional_aplica, fase_vacuna, fase_vacuna_depurada, "
+    "grupo_riesgo_depurada, sistema, registro_civil, id_vac_cons, fecha_aplicacion_final, cedula_es_valida, "
+    "edad_total_dias, edad_anios, edad_meses, edad_dias, grupo_etario, etnia"
+)
+
+FACILITY_COLUMNS = (
+    "uni_codigo, uni_nombre, prv_codigo, prv_descripcion, can_codigo, can_descripcion, par_codigo, "
+    "par_descripcion, tipo_entidad, mail, tipo_establecemiento, longps, latgps, tipo_atencion, zonadefrontera"
+)
+
 EVENT_COLUMNS = (
     "id_vac_depu, fecha_aplicacion, punto_vacunacion, unicodigo, tipo_iden, num_iden, apellidos, "
     "nombres, nombres_completos, sexo, fecha_nacimiento, nacionalidad, etnia, pobla_vacuna, "

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import LongType, StructField, StructType
+
 from vaxlake.functions import calendar_date, sanitize_id
 from vaxlake.operators.cleaning import clean_events, group_mode, to_calendar_dates
 from vaxlake.operators.persons import id_as_number
@@ -216,5 +218,5 @@ def snapshot_source_table(spark: SparkSession, source_dir: str, batch_rows: int
     path = f"{new_run_dir(spark, 'snapshot')}/dosis_covid"
     snapshot(events, path, batch_rows, order_col=id_as_number())
     cols = [f.name for f in COVID_EVENTS.fields]
-    schema = COVID_EVENTS.add("rnum", "long").add("iter_num", "long")
+    schema = StructType(COVID_EVENTS.fields + [StructField("rnum", LongType()), StructField("iter_num", LongType())])
     return spark.read.schema(schema).parquet(path).select(*cols, "rnum", "iter_num")

@@ -440,7 +440,7 @@ def drop_duplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
 DROP_DUPLICATE_EVENTS_SQL = f"""
 select {D.EVENT_COLUMNS} from (
   select *, row_number() over (partition by cast(fecha_aplicacion as date), unicodigo, num_iden, dosis_aplicada
-                               order by cast(id_vac_depu as decimal(38,0))) as rn
+                               order by cast(id_vac_depu as decimal(38,0)), {D.tiebreak(D.EVENT_COLUMNS)}) as rn
   from dosis_covid) where rn = 1
 """
 

@@ -104,11 +104,14 @@ def _sid(*cols: str) -> str:
 
 _CLEAN = f"({D.cleaned_events_sql()})"
 
+_PERSON_COLS = "tipo_iden, num_iden, nombres, apellidos, fecha_nacimiento, nacionalidad, etnia, sexo, id_vac_depu"
+
 BUILD_PERSON_DIMENSION_SQL = f"""
 select {_sid('tipo_iden', 'num_iden')} as id, nombres, apellidos, fecha_nacimiento, num_iden as identificacion,
        tipo_iden as tipo_identificacion, nacionalidad, cast(null as varchar) as pueblo, etnia, sexo
 from (select *, row_number() over (partition by tipo_iden, num_iden
-                                   order by cast(id_vac_depu as decimal(38,0))) as rn from {_CLEAN} c)
+                                   order by cast(id_vac_depu as decimal(38,0)),
+                                   {D.tiebreak(_PERSON_COLS)}) as rn from {_CLEAN} c)
 where rn = 1
 """
 
@@ -122,7 +125,8 @@ _PROF_ID = D.norm("translate(iden_profesional_aplica, ':\"''', '')")
 BUILD_PROFESSIONAL_DIMENSION_SQL = f"""
 select {_sid('pid')} as id, nombres, pid as identificacion
 from (select {_PROF_ID} as pid, {D.norm('profesional_aplica')} as nombres,
-             row_number() over (partition by {_PROF_ID} order by cast(id_vac_depu as decimal(38,0))) as rn
+             row_number() over (partition by {_PROF_ID} order by cast(id_vac_depu as decimal(38,0)),
+                                {D.tiebreak(['iden_profesional_aplica', 'profesional_aplica', 'id_vac_depu'])}) as rn
       from {_CLEAN} c)
 where rn = 1
 """
@@ -131,7 +135,8 @@ BUILD_FACILITY_DIMENSION_SQL = f"""
 select {_sid('uni_codigo')} as id, cast(null as varchar) as pais, uni_codigo, uni_nombre,
        tipo_establecemiento as uni_tipo, mail as correo
 from (select *, row_number() over (partition by uni_codigo order by uni_nombre nulls first,
-                                   tipo_establecemiento nulls first, mail nulls first) as rn from establecimiento)
+                                   tipo_establecemiento nulls first, mail nulls first,
+                                   {D.tiebreak(D.FACILITY_COLUMNS)}) as rn from establecimiento)
 where rn = 1
 """
 
@@ -141,17 +146,20 @@ select {_sid('prv_codigo', 'can_codigo', 'par_codigo')} as id, prv_descripcion a
        par_descripcion as parroquia, par_codigo as codigo_parroquia
 from (select *, row_number() over (partition by prv_codigo, can_codigo, par_codigo
                                    order by prv_descripcion nulls first, can_descripcion nulls first,
-                                            par_descripcion nulls first) as rn from establecimiento)
+                                            par_descripcion nulls first, {D.tiebreak(D.FACILITY_COLUMNS)}) as rn
+      from establecimiento)
 where rn = 1
 """
 
 BUILD_DOSE_FACT_SQL = f"""
-with c as (select * from (select *, row_number() over (partition by id_vac_depu) as rn from {_CLEAN} x)
-           where rn = 1),
+with c as (select * from (select *, row_number() over (partition by id_vac_depu
+                                                       order by {D.tiebreak(D.CLEANED_COLUMNS)}) as rn
+                          from {_CLEAN} x) where rn = 1),
 f as (select uni_codigo, {_sid('uni_codigo')} as establecimiento_id,
              {_sid('prv_codigo', 'can_codigo', 'par_codigo')} as dpa_geografico_id
       from (select *, row_number() over (partition by uni_codigo order by uni_nombre nulls first,
-                                         tipo_establecemiento nulls first, mail nulls first) as rn
+                                         tipo_establecemiento nulls first, mail nulls first,
+                                         {D.tiebreak(D.FACILITY_COLUMNS)}) as rn
             from establecimiento) where rn = 1)
 select cast(c.id_vac_depu as bigint) as id, c.id_vac_depu, {_sid('c.tipo_iden', 'c.num_iden')} as persona_id,
        {_sid('c.nombre_vacuna', 'c.lote_vacuna')} as vacuna_id,
