@@ -191,30 +191,46 @@ def dose_fact(cleaned: DataFrame, facilities: DataFrame, calendar_start: dt.date
     )
 
 
-def star_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Primary-key duplicates and NULLs per table, and orphan foreign keys of the fact.
+def star_table_stats(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table, in one pass each: rows, rows whose id repeats, rows with a NULL id."""
+    out = None
+    for name in STAR_TABLES:
+        per_id = tables[name].groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        stats = per_id.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("filas"),
+            F.coalesce(F.sum(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0))
+            .cast("long").alias("pk_duplicado"),
+            F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("pk_nulo"),
+        ).select(F.lit(name).alias("tabla"), "*")
+        out = stats if out is None else out.unionByName(stats)
+    return out
 
-    One row per check: (tabla, regla, violaciones). Duplicate ids count every
-    row that shares its id.
+
+def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows whose non-NULL foreign key equals no id of its dimension, per key.
+
+    Each dimension's ids are broadcast when their counted size allows
+    (calendar, facilities, geography); the person and vaccinator dimensions
+    grow with the data and are shuffle-joined.
     """
-    spark = next(iter(tables.values())).sparkSession
-    parts = []
-    for name in STAR_TABLES:
-        t = tables[name]
-        dup = t.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n")) \
-            .where(F.col("n") > 1).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("v"))
-        nul = t.where(F.col("id").isNull()).agg(F.count(F.lit(1)).cast("long").alias("v"))
-        parts.append(dup.select(F.lit(name).alias("tabla"), F.lit("pk_duplicado").alias("regla"),
-                                F.col("v").alias("violaciones")))
-        parts.append(nul.select(F.lit(name).alias("tabla"), F.lit("pk_nulo").alias("regla"),
-                                F.col("v").alias("violaciones")))
     fact = tables["fact_vacunacion"]
+    out = None
     for fk, dim in FACT_FOREIGN_KEYS.items():
-        ids = tables[dim].select(F.col("id").alias("__dim_id")).distinct()
-        orphans = fact.where(F.col(fk).isNotNull()).join(ids, F.col(fk) == F.col("__dim_id"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("violaciones")).select(
-            F.lit("fact_vacunacion").alias("tabla"), F.lit(f"fk_{fk}").alias("regla"), "violaciones"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        ids, _ = bounded_broadcast(tables[dim].select(F.col("id").alias("__dim_id")).where(
+            F.col("__dim_id").isNotNull()).distinct())
+        orphans = fact.select(fk).where(F.col(fk).isNotNull()).join(ids, F.col(fk) == F.col("__dim_id"), "left_anti")
+        part = orphans.agg(F.count(F.lit(1)).cast("long").alias("violaciones")).select(
+            F.lit("fact_vacunacion").alias("tabla"), F.lit(f"fk_{fk}").alias("regla"), "violaciones")
+        out = part if out is None else out.unionByName(part)
     return out
+
+
+def star_integrity(tables: dict[str, DataFrame], stats: DataFrame | None = None) -> DataFrame:
+    """Primary-key duplicates and NULLs per table, and orphan foreign keys of the fact.
+
+    One row per check: (tabla, regla, violaciones). Duplicate ids count every
+    row that shares its id.
+    """
+    stats = stats if stats is not None else star_table_stats(tables)
+    pk = stats.selectExpr("tabla", "stack(2, 'pk_duplicado', pk_duplicado, 'pk_nulo', pk_nulo) as (regla, violaciones)")
+    return pk.unionByName(foreign_key_violations(tables))

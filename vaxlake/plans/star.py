@@ -86,12 +86,10 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the whole star schema, then report rows and violations per table."""
     written = _written_star(spark, source_dir)
-    checks = star.star_integrity(written).groupBy("tabla").agg(F.sum("violaciones").cast("long").alias("violaciones"))
-    counts = None
-    for name, df in written.items():
-        part = df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(name).alias("tabla"), "filas")
-        counts = part if counts is None else counts.unionByName(part)
-    return counts.join(checks, "tabla", "left").select(
+    stats = star.star_table_stats(written).checkpoint()
+    checks = star.star_integrity(written, stats).groupBy("tabla").agg(
+        F.sum("violaciones").cast("long").alias("violaciones"))
+    return stats.join(checks, "tabla", "left").select(
         "tabla", "filas", F.coalesce("violaciones", F.lit(0)).cast("long").alias("violaciones"))
 
 
