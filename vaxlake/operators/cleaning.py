@@ -50,7 +50,7 @@ def group_mode(df: DataFrame, date_col: str = EVENT_DATE, keys=MODE_KEYS, out: s
     """
     d = calendar_date(date_col)
     return (
-        df.where(d.isNotNull() & (d != F.lit(SENTINEL_DATE)))
+        drop_sentinel_dates(df, date_col)
         .groupBy(*keys)
         .agg(F.mode(d, deterministic=True).alias(out))
     )
@@ -135,6 +135,12 @@ def drop_missing_ids(df: DataFrame, column: str = "num_iden") -> DataFrame:
     return df.where(F.col(column).isNotNull() & (F.col(column) != ""))
 
 
+def drop_sentinel_dates(df: DataFrame, column: str = EVENT_DATE) -> DataFrame:
+    """Keep rows whose calendar date is real: the sentinel and NULL dates go."""
+    d = calendar_date(column)
+    return df.where(d.isNotNull() & (d != F.lit(SENTINEL_DATE)))
+
+
 def pad_national_ids(df: DataFrame, column: str = "num_iden", type_col: str = "tipo_iden") -> DataFrame:
     """Zero-pad national IDs shorter than ten characters (type already normalised)."""
     return df.withColumn(column, pad_if_national(column, type_col))

@@ -10,24 +10,17 @@ from vaxlake.operators.lookups import map_vaccine
 from vaxlake.operators.stats import exact_median
 from vaxlake.plans import duck
 from vaxlake.session import new_run_dir
+from vaxlake.sources.files import read_csv, write_csv
 from vaxlake.sources.tables import SourceTables
 
 
-# Marker for NULL in CSV output, distinct from the quoted empty string.
-CSV_NULL = "\\N"
-
-
 def write_mode_table(modes: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the per-group mode table as CSV with a header (unicodigo, nombre_vacuna, moda).
 
-    The table has one row per group, so a single file is an option. NULL is
-    written as ``\\N`` and the empty string as ``""`` so the two read back apart;
-    values keep their spaces and may span lines (read with ``multiLine``).
+    The table has one row per group, so a single file is an option. NULL and
+    the empty string read back apart; values keep their spaces.
     """
-    out = modes.coalesce(1) if single_file else modes
-    (out.write.mode("errorifexists").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("nullValue", CSV_NULL).csv(path))
+    write_csv(modes.select("unicodigo", "nombre_vacuna", "moda"), path, single_file)
 
 
 def cleaned_doses(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -59,11 +52,7 @@ def modal_date_by_facility_vaccine(spark: SparkSession, source_dir: str) -> Data
     src = SourceTables(spark, source_dir)
     path = f"{new_run_dir(spark, 'modes')}/moda.csv"
     write_mode_table(group_mode(src.dosis_covid), path, single_file=True)
-    return (
-        spark.read.schema("unicodigo string, nombre_vacuna string, moda date")
-        .option("header", True).option("nullValue", CSV_NULL).option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
-    )
+    return read_csv(spark, path, "unicodigo string, nombre_vacuna string, moda date")
 
 
 MODAL_DATE_BY_FACILITY_VACCINE_SQL = f"""

@@ -92,10 +92,18 @@ def registry_ids(landed: DataFrame, column: str = "num_iden") -> DataFrame:
     return landed.select(sanitize_id(column).alias("__id")).where(F.col("__id").isNotNull()).distinct()
 
 
-def land_registry(lake: Lake, landed: DataFrame, registry: DataFrame, table: str = REGISTRY_TABLE) -> DataFrame:
-    """Land every registry row whose identifier is among the landed doses' IDs (a semi join, no cap)."""
-    ids = registry_ids(landed)
-    rows = registry.join(ids, registry["identifier_value"] == ids["__id"], "left_semi")
+def registry_rows_for(registry: DataFrame, ids: DataFrame) -> DataFrame:
+    """Registry rows whose identifier is one of ``ids.__id``: a semi join with no cap per ID or batch.
+
+    The IDs stay distributed; they are never collected into query text.
+    """
+    return registry.join(ids, registry["identifier_value"] == ids["__id"], "left_semi")
+
+
+def land_registry(lake: Lake, landed: DataFrame, registry: DataFrame, table: str = REGISTRY_TABLE,
+                  id_column: str = "num_iden") -> DataFrame:
+    """Land every registry row whose identifier is among the landed doses' IDs."""
+    rows = registry_rows_for(registry, registry_ids(landed, id_column))
     rows = rows.withColumn("birthdate", calendar_date("birthdate"))
     return lake.append_new_keys(table, rows, ["identifier_value"], null_safe=True)
 
@@ -220,3 +228,37 @@ def snapshot_source_table(spark: SparkSession, source_dir: str, batch_rows: int
     cols = [f.name for f in COVID_EVENTS.fields]
     schema = StructType(COVID_EVENTS.fields + [StructField("rnum", LongType()), StructField("iter_num", LongType())])
     return spark.read.schema(schema).parquet(path).select(*cols, "rnum", "iter_num")
+
+
+def ingest_routine(lake: Lake, src: SourceTables, since: str, until: str) -> None:
+    """Land a routine window, then the registry rows of its people and the facility catalogue."""
+    from vaxlake.plans.routine import land_routine_window
+
+    landed = land_routine_window(lake, src, since, until)
+    land_registry(lake, landed, src.mpi_persona, id_column="numeroidentificacion")
+    land_facilities(lake, src.establecimiento)
+
+
+def ingest_routine_full(spark: SparkSession, source_dir: str, since: str = "2018-01-01",
+                        until: str = "2024-06-30") -> DataFrame:
+    """Land a routine window with its registry rows and the facilities; rows per landed table."""
+    from vaxlake.plans.routine import ROUTINE_TABLE
+
+    lake = Lake(spark, new_run_dir(spark, "lake"))
+    ingest_routine(lake, SourceTables(spark, source_dir), since, until)
+    parts = [lake.read(t).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(t).alias("tabla"), "filas")
+             for t in (ROUTINE_TABLE, REGISTRY_TABLE, FACILITY_TABLE)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+INGEST_ROUTINE_FULL_SQL = """
+with r as (select pe.numeroidentificacion from registro_vacunacion r join paciente p on r.paciente_id = p.id
+           join persona pe on p.persona_id = pe.id
+           where r.fechavacunacion between TIMESTAMP '2018-01-01 00:00:00' and TIMESTAMP '2024-06-30 00:00:00')
+select 'db_vacunacion_rutinario' as tabla, count(*) as filas from r
+union all
+select 'lk_persona', count(*) from mpi_persona where identifier_value in (
+  select translate(numeroidentificacion, ':"''', '') from r where numeroidentificacion is not null)
+union all
+select 'lk_establecimiento', count(*) from establecimiento
+"""

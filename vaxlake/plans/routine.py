@@ -14,6 +14,7 @@ from vaxlake.sources.tables import SourceTables
 
 D = duck
 ROUTINE_KEY = ["numeroidentificacion", "fechavacunacion", "puntovacunacion_id"]
+ROUTINE_TABLE = "db_vacunacion_rutinario"
 
 _JOIN_SQL = """
 registro_vacunacion r join paciente p on r.paciente_id = p.id join persona pe on p.persona_id = pe.id
@@ -21,7 +22,7 @@ registro_vacunacion r join paciente p on r.paciente_id = p.id join persona pe on
 
 
 def land_routine_window(lake: Lake, src: SourceTables, since: str, until: str,
-                        table: str = "db_vacunacion_rutinario") -> DataFrame:
+                        table: str = ROUTINE_TABLE) -> DataFrame:
     """Land the routine rows of a window, appending keys not yet landed (NULL-safe)."""
     rows = routine_events(src.registro_vacunacion, src.paciente, src.persona, src.catalogo_detalle)
     rows = filter_window(rows, "fechavacunacion", since, until)

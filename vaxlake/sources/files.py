@@ -59,3 +59,26 @@ def read_lookup_csv(spark: SparkSession, path: str, columns: list[str], sep: str
         .csv(path)
     )
     return df.select(*[strip_ws(c).alias(c) for c in columns]).distinct()
+
+
+# Marker for NULL in CSV output, distinct from the quoted empty string.
+CSV_NULL = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``df`` as CSV with a header, keeping spaces; NULL as ``\\N``, empty text as ``""``.
+
+    ``single_file`` writes one file through one task; use it for small
+    summaries only.
+    """
+    out = df.coalesce(1) if single_file else df
+    (out.write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", '""').option("nullValue", CSV_NULL).csv(path))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV written by ``write_csv`` back with a declared schema."""
+    return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
