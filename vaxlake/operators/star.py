@@ -32,6 +32,9 @@ FACT_FOREIGN_KEYS = {
     "dpa_geografico_id": "dim_dpa_geografico",
     "tiempo_id": "dim_tiempo",
 }
+# Dimensions whose size does not grow with the doses: their ids may be broadcast
+# (after a counted check) when joined to the fact.
+BOUNDED_DIMENSIONS = {"dim_tiempo", "dim_establecimiento", "dim_dpa_geografico", "dim_dpa_administrativo", "dim_vacuna"}
 STAR_TABLES = ["dim_tiempo", "dim_establecimiento", "dim_dpa_geografico", "dim_persona", "dim_vacuna",
                "dim_profesional", "dim_dpa_administrativo", "fact_vacunacion"]
 
@@ -209,15 +212,16 @@ def star_table_stats(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL foreign key equals no id of its dimension, per key.
 
-    Each dimension's ids are broadcast when their counted size allows
-    (calendar, facilities, geography); the person and vaccinator dimensions
-    grow with the data and are shuffle-joined.
+    The ids of bounded dimensions (calendar, facilities, geography, vaccines)
+    are broadcast when their counted size allows; the person and vaccinator
+    dimensions grow with the data and are shuffle-joined without a count.
     """
     fact = tables["fact_vacunacion"]
     out = None
     for fk, dim in FACT_FOREIGN_KEYS.items():
-        ids, _ = bounded_broadcast(tables[dim].select(F.col("id").alias("__dim_id")).where(
-            F.col("__dim_id").isNotNull()).distinct())
+        ids = tables[dim].select(F.col("id").alias("__dim_id")).where(F.col("__dim_id").isNotNull()).distinct()
+        if dim in BOUNDED_DIMENSIONS:
+            ids, _ = bounded_broadcast(ids)
         orphans = fact.select(fk).where(F.col(fk).isNotNull()).join(ids, F.col(fk) == F.col("__dim_id"), "left_anti")
         part = orphans.agg(F.count(F.lit(1)).cast("long").alias("violaciones")).select(
             F.lit("fact_vacunacion").alias("tabla"), F.lit(f"fk_{fk}").alias("regla"), "violaciones")

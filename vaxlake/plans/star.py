@@ -64,10 +64,17 @@ def build_star_tables(spark: SparkSession, source_dir: str, run_dir: str) -> dic
     }
 
 
+def create_star_schema(lake: Lake) -> list[str]:
+    """Create the eight star tables, empty and typed, where absent; return those created."""
+    return [name for name in star.STAR_TABLES if lake.create_if_absent(name, STAR_SCHEMA[name])]
+
+
 def write_star_schema(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Create the eight tables if absent, then replace each one whole; return them as written."""
-    for name in star.STAR_TABLES:
-        lake.create_if_absent(name, STAR_SCHEMA[name])
+    """Replace each star table whole (creating it when absent); return them as written.
+
+    Each table is written aside before it replaces the old one, so a failure
+    leaves every table either as it was or fully rewritten.
+    """
     for name in star.STAR_TABLES:
         lake.replace(name, tables[name].select(*STAR_SCHEMA[name].names))
     return {name: lake.read(name, STAR_SCHEMA[name]) for name in star.STAR_TABLES}
