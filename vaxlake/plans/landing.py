@@ -50,9 +50,14 @@ def land_covid_window(lake: Lake, events: DataFrame, since: str, until: str, key
 
     The batch is committed whole or not at all, so a stopped run can be
     started again with the same parameters; re-running a finished window
-    appends nothing.
+    appends nothing. When the date given is part of the key, only landed
+    rows dated inside the window can match, so the table scan is limited to
+    them (row groups outside the window are skipped by their statistics).
     """
-    return lake.append_new_keys(table, window_rows(events, since, until), keys, null_safe=null_safe)
+    date_in_key = "fecha_aplicacion" in keys
+    window = F.col("fecha_aplicacion").between(F.lit(since).cast("date"), F.lit(until).cast("date"))
+    return lake.append_new_keys(table, window_rows(events, since, until), keys, null_safe=null_safe,
+                                target_filter=window if date_in_key else None, cluster_by="fecha_aplicacion")
 
 
 def ingest_covid_window(spark: SparkSession, source_dir: str,

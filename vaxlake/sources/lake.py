@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,19 +103,30 @@ class Lake:
         self._commit(name, df, batch_id=batch_id)
         return True
 
-    def append_new_keys(self, name: str, batch: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
+    def append_new_keys(self, name: str, batch: DataFrame, keys: list[str], null_safe: bool = True,
+                        target_filter: Column | None = None, cluster_by: str | None = None) -> DataFrame:
         """Create the table from ``batch`` if absent, else append the batch rows whose key is new.
 
         The batch is compared with the table only, so rows sharing a key inside
         one batch all land. With ``null_safe`` NULL key parts equal NULL, and a
         re-run appends nothing; with plain equality a row with any NULL key part
         never matches and appends on every run. Returns the rows committed.
+
+        ``target_filter`` limits the table rows compared with the batch; use it
+        only when no row outside it can share a key with the batch (for
+        instance a date window when the date is part of the key), so the scan
+        skips the rest of the table. ``cluster_by`` sorts each written file by
+        that column, which keeps such skipping effective.
         """
         batch = lowercase_columns(batch)
+        if cluster_by is not None:
+            batch = batch.sortWithinPartitions(cluster_by)
         if not self._batches(name):
             committed = self._commit(name, batch)
             return self.spark.read.schema(batch.schema).parquet(committed)
         target = self.read(name)
+        if target_filter is not None:
+            target = target.where(target_filter)
         new_rows = new_rows_by_key(batch.select(*target.columns), target, keys, null_safe)
         # The rows are written to staging before the batch becomes visible, so
         # the anti-join never sees its own output; return what was committed.
