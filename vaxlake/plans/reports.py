@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,8 @@ from vaxlake.functions import (
     pad_if_national,
     real_date,
     sanitize_id,
-    SENTINEL_DATE,
 )
+from vaxlake.functions.dates import SENTINEL_DATE
 from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.lookups import homologation, map_vaccine
 from vaxlake.operators.quality import keep_first_by_key

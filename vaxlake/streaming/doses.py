@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vaxlake.functions import calendar_date, real_date
+from vaxlake.functions import real_date
 from vaxlake.operators.cleaning import to_calendar_dates
 from vaxlake.operators.persons import id_as_number, person_id
 from vaxlake.operators.quality import keep_first_by_key
