@@ -16,6 +16,7 @@ from vaxlake.operators.persons import id_as_number
 from vaxlake.operators.sequences import number_rows
 from vaxlake.plans import duck
 from vaxlake.plans.profiles import profile_subject_groups, write_profiles
+from vaxlake.plans.routine import ROUTINE_TABLE, land_routine_window
 from vaxlake.session import new_run_dir
 from vaxlake.sources.lake import Lake, filter_window, lowercase_columns
 from vaxlake.sources.schemas import COVID_EVENTS, LANDED_EVENTS
@@ -237,8 +238,6 @@ def snapshot_source_table(spark: SparkSession, source_dir: str, batch_rows: int
 
 def ingest_routine(lake: Lake, src: SourceTables, since: str, until: str) -> None:
     """Land a routine window, then the registry rows of its people and the facility catalogue."""
-    from vaxlake.plans.routine import land_routine_window
-
     landed = land_routine_window(lake, src, since, until)
     land_registry(lake, landed, src.mpi_persona, id_column="numeroidentificacion")
     land_facilities(lake, src.establecimiento)
@@ -247,8 +246,6 @@ def ingest_routine(lake: Lake, src: SourceTables, since: str, until: str) -> Non
 def ingest_routine_full(spark: SparkSession, source_dir: str, since: str = "2018-01-01",
                         until: str = "2024-06-30") -> DataFrame:
     """Land a routine window with its registry rows and the facilities; rows per landed table."""
-    from vaxlake.plans.routine import ROUTINE_TABLE
-
     lake = Lake(spark, new_run_dir(spark, "lake"))
     ingest_routine(lake, SourceTables(spark, source_dir), since, until)
     parts = [lake.read(t).agg(F.count(F.lit(1)).alias("filas")).select(F.lit(t).alias("tabla"), "filas")
