@@ -93,3 +93,22 @@ def test_imputation_vectors(spark):
     assert got == {**{g: want for g, (_, want) in groups.items()}, None: None}
     nulls = impute_sentinel_dates(df, group_mode(df)).where(F.col("fecha_aplicacion").isNull()).collect()
     assert all(r.fecha_aplicacion_final is None for r in nulls)
+
+
+def test_lookup_conflicts_fail_or_stay_unmatched(spark):
+    import pytest
+
+    from vaxlake.operators.lookups import apply_lookup, map_values
+
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    lk = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "3"), ("b", "3")], "key string, val string")
+    with pytest.raises(Exception, match="conflicting"):
+        apply_lookup(df, lk.distinct(), F.col("k"), "key", {"v": "val"}).collect()
+    out = apply_lookup(df, lk.distinct(), F.col("k"), "key", {"v": "val"}, on_conflict="unmatched")
+    assert sorted(out.collect(), key=str) == sorted([("a", None), ("b", "3"), (None, None)], key=str)
+    # Made-up homologation rows: a padded key and a repeated row collapse to one mapping.
+    h = spark.createDataFrame([("etnia", " X ", "X1"), ("etnia", "X", "X1"), ("otro", "X", "Z")],
+                              "catalogo string, valor_original string, valor_homologado string")
+    src = spark.createDataFrame([(" x",), ("y",), (None,)], "e string")
+    got = sorted(map_values(src, h, "etnia", "e", "out").collect(), key=str)
+    assert got == sorted([(" x", "X1"), ("y", "Y"), (None, None)], key=str)

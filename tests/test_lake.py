@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaxlake.session import new_run_dir
 from vaxlake.sources.files import compact_parquet
-from vaxlake.sources.lake import Lake, reload_table
+from vaxlake.sources.lake import Lake, compact_table, reload_table
 
 
 def _lake(spark):
@@ -65,3 +65,13 @@ def test_compaction(spark):
     files = [f for f in os.listdir(f"{run}/out") if f.endswith(".parquet")]
     assert len(files) == 2
     assert sorted(spark.read.parquet(f"{run}/out").collect()) == sorted(spark.read.parquet(f"{run}/in").collect())
+
+
+def test_compact_table_keeps_rows(spark):
+    lake = _lake(spark)
+    for i in range(5):
+        lake.append("t", spark.createDataFrame([(i, None), (i, "x")], "k int, v string"))
+    before = sorted(lake.read("t").collect(), key=str)
+    after = compact_table(lake, "t", 1)
+    assert sorted(after.collect(), key=str) == before
+    assert len(lake._batches("t")) == 1

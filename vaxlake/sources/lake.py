@@ -158,6 +158,17 @@ class Lake:
             self._fs.delete(trash, True)
 
 
+def compact_table(lake: Lake, name: str, num_files: int) -> DataFrame:
+    """Rewrite a table's committed batches as ``num_files`` files, all or nothing.
+
+    Appends (one folder per batch, one per micro-batch for streams) leave many
+    small folders; compacting keeps listing and scan planning cheap.
+    """
+    rows = lake.read(name)
+    lake.replace(name, rows.repartition(num_files))
+    return lake.read(name)
+
+
 def reload_table(lake: Lake, name: str, folder: str) -> DataFrame:
     """Empty a lake table and reload it from every Parquet file in ``folder``, all or nothing."""
     rows = lowercase_columns(lake.spark.read.parquet(folder))
