@@ -14,22 +14,16 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
 def keep_first_by_key(df: DataFrame, keys: dict[str, Column], order: Column) -> DataFrame:
     """One row per key value: the row with the smallest ``order`` (NULL keys equal NULL).
 
-    ``min_by`` over a struct of the row is a partial aggregate, so each task
+    The minimum of ``struct(order, row)`` is a partial aggregate, so each task
     keeps one candidate per key before the shuffle: a key holding a third of
-    the table moves one row per task, not its rows. Rows tied on ``order``
-    are resolved by the row itself (column by column, NULL first), so the
-    choice is the same on every run and every partitioning.
+    the table moves one row per task, not its rows. Structs compare field by
+    field with NULL first, so rows tied on ``order`` are resolved by the row
+    itself and the choice is the same on every run and every partitioning.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    tiebreak = F.struct(*[x for c in cols for x in (F.col(c).isNotNull(), F.col(c))])
-    picked = (
-        df.select(*[v.alias(k) for k, v in keys.items()], row.alias("__row"),
-                  F.struct(order, tiebreak).alias("__ord"))
-        .groupBy(*keys.keys())
-        .agg(F.min_by("__row", "__ord").alias("__row"))
-    )
-    return picked.select("__row.*")
+    best = F.min(F.struct(order.alias("o"), F.struct(*[F.col(c) for c in cols]).alias("r")))
+    picked = df.groupBy(*[v.alias(k) for k, v in keys.items()]).agg(best.alias("__best"))
+    return picked.select("__best.r.*")
 
 
 def drop_duplicate_events(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
