@@ -18,30 +18,37 @@ D = duck
 
 
 def build_person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The person dimension of the cleaned doses."""
     return star.person_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_vaccine_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vaccine dimension (name and lot) of the cleaned doses."""
     return star.vaccine_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_professional_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The vaccinator dimension of the cleaned doses."""
     return star.professional_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_facility_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The facility dimension of the catalogue."""
     return star.facility_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_geography_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The province, canton and parish dimension of the catalogue."""
     return star.geography_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_admin_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The administrative-zone dimension of the catalogue."""
     return star.admin_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_dose_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dose fact of the cleaned doses with keys to every dimension."""
     src = SourceTables(spark, source_dir)
     return star.dose_fact(cleaned_doses(spark, source_dir), src.establecimiento)
 
