@@ -94,10 +94,15 @@ def test_prefix_max_matches_brute_force(spark, rows, buckets):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.sampled_from("abc"), st.one_of(st.none(), st.integers(-20, 20))), max_size=200))
-def test_exact_quantiles_match_numpy(spark, rows):
+@given(st.lists(st.tuples(st.sampled_from("abc"), st.one_of(st.none(), st.integers(-20, 20))), max_size=200),
+       st.sampled_from([("histogram", 10, None), ("bracket", 4, 0.0), ("bracket", 50, None)]))
+def test_exact_quantiles_match_numpy(spark, rows, how):
+    # A coarse sketch with no margin makes brackets miss, exercising the full-histogram repair.
+    method, accuracy, margin = how
     df = spark.createDataFrame(rows, "g string, v long")
-    out = {r.g: r for r in exact_quantiles(df, "v", ["g"], {"q1": 0.25, "med": 0.5, "q9": 0.9}).collect()}
+    qs = {"q1": 0.25, "med": 0.5, "q9": 0.9}
+    out = {r.g: r for r in exact_quantiles(df, "v", ["g"], qs, method=method, accuracy=accuracy,
+                                           margin=margin).collect()}
     for g in "abc":
         vals = [v for gg, v in rows if gg == g and v is not None]
         if not vals:
@@ -151,3 +156,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+
+
+def test_exact_quantiles_without_groups_and_wide_values(spark):
+    rng = np.random.default_rng(7)
+    values = rng.normal(size=3000).round(6).tolist() + [None] * 5
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, "v", [], {"p": 0.37, "m": 0.5}, accuracy=200).collect()[0]
+    coarse = exact_quantiles(df, "v", [], {"p": 0.37, "m": 0.5}, accuracy=3, margin=0.0).collect()[0]
+    assert (coarse.p, coarse.m) == (got.p, got.m)
+    clean = [v for v in values if v is not None]
+    assert abs(got.p - float(np.quantile(clean, 0.37))) < 1e-12
+    assert abs(got.m - float(np.quantile(clean, 0.5))) < 1e-12

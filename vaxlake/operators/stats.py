@@ -1,11 +1,18 @@
-"""Exact quantiles from value histograms.
-
-An exact median over grouped rows is usually computed by collecting each
-group's values into one task. Here each group is first reduced to a
-histogram of (value, count) with a map-side-combined aggregation, and the
-quantile is read off cumulative counts. A group's cost is its number of
-distinct values, not its number of rows, so a hot group holding a third of
-the table costs no more than a cold one with the same distinct values.
+"""Exact quantiles that never sort a whole group's rows in one task.
+
+Each group is first reduced to a histogram of (value, count), combined on
+the map side, so a hot group costs its number of distinct values, not rows.
+
+- ``histogram``: walk each group's whole histogram in value order. Best for
+  integral and date values, whose distinct values are bounded by their
+  domain (ages, day counts).
+- ``bracket``: approximate quantiles (``percentile_approx``, mergeable
+  sketches) bracket every requested position; values below a bracket are
+  only counted and the exact walk covers the values inside it, a small
+  share of the group. A bracket that misses its target rank falls back to
+  the whole histogram of that group, so the result is still exact. Best for
+  floating-point values, which can have as many distinct values as rows;
+  it reads the input twice.
 """
 
 from __future__ import annotations
@@ -13,38 +20,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
+
+_G = "__grp"
+
+
+def _walk(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Add first and last 0-based rank of each histogram row given ``__below`` smaller values."""
+    w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = F.sum("__c").over(w)
+    return rows.withColumn("__first", F.col("__below") + cum - F.col("__c")).withColumn(
+        "__last", F.col("__below") + cum - 1)
 
-def exact_quantiles(df: DataFrame, value: str, groups: list[str], qs: dict[str, float]) -> DataFrame:
+
+def _pick(walked: DataFrame, keys: list[str]) -> DataFrame:
+    lo_ok = (F.col("__first") <= F.col("__lo")) & (F.col("__lo") <= F.col("__last"))
+    hi_ok = (F.col("__first") <= F.col("__hi")) & (F.col("__hi") <= F.col("__last"))
+    return walked.groupBy(*keys).agg(
+        F.max(F.when(lo_ok, F.col("__v"))).cast("double").alias("__vlo"),
+        F.max(F.when(hi_ok, F.col("__v"))).cast("double").alias("__vhi"),
+        F.max("__frac").alias("__frac"),
+    )
+
+
+def exact_quantiles(df: DataFrame, value: str, groups: list[str], qs: dict[str, float],
+                    method: str = "auto", accuracy: int = 10_000, margin: float | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.
 
     For n non-NULL values sorted ascending (ranks 0..n-1) and quantile q, the
     position is q·(n−1); the result interpolates between the values at its
-    floor and ceiling. q = 0.5 is the usual median (mean of the two middle
-    values when n is even). Groups without non-NULL values are absent.
-    Output: ``groups`` + one DOUBLE column per entry of ``qs``.
+    floor and ceiling, so q = 0.5 is the usual median. Groups without
+    non-NULL values are absent. Output: ``groups`` + one DOUBLE per ``qs`` entry.
+
+    ``method`` is ``histogram``, ``bracket`` or ``auto`` (bracket for
+    floating-point and decimal values, histogram otherwise). ``accuracy``
+    sizes the bracketing sketches; each bracket spans quantiles q ± ``margin``
+    (default 2 / accuracy, twice the sketch's rank error).
     """
-    v = F.col(value)
-    hist = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*groups)
-    hist = hist.withColumn("__cum", F.sum("__c").over(w)).withColumn("__n", F.sum("__c").over(total))
-    first_rank = F.col("__cum") - F.col("__c")
-    last_rank = F.col("__cum") - 1
-    aggs, finals = [], []
-    for name, q in qs.items():
+    if method == "auto":
+        floating = isinstance(df.schema[value].dataType, (DoubleType, FloatType, DecimalType))
+        method = "bracket" if floating else "histogram"
+    if method not in ("histogram", "bracket"):
+        raise ValueError(f"method must be 'auto', 'histogram' or 'bracket', not {method!r}")
+    names = list(qs)
+    keys = list(groups) or [_G]
+    vals = df.where(F.col(value).isNotNull()).select(
+        *[F.col(g) for g in groups], *([F.lit(0).alias(_G)] if not groups else []), F.col(value).alias("__v"))
+    hist = vals.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    if method == "histogram":
+        return _whole_histogram(hist, keys, groups, qs)
+
+    margin = 2.0 / accuracy if margin is None else margin
+    bounds = [max(0.0, q - margin) for q in qs.values()] + [min(1.0, q + margin) for q in qs.values()]
+    summary = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.percentile_approx("__v", bounds, accuracy).alias("__b"))
+    per_q = []
+    for i, (name, q) in enumerate(qs.items()):
+        pos = F.lit(q) * (F.col("__n") - 1)
+        per_q.append(F.struct(
+            F.lit(i).alias("__i"), F.col("__b")[i].alias("__blo"), F.col("__b")[len(names) + i].alias("__bhi"),
+            F.floor(pos).alias("__lo"), F.ceil(pos).alias("__hi"), (pos - F.floor(pos)).alias("__frac")))
+    # One row per group and quantile; adaptive execution broadcasts it when small.
+    targets = summary.select(*keys, "__n", F.explode(F.array(*per_q)).alias("__t")).select(*keys, "__n", "__t.*")
+
+    # Histogram rows meet their group's targets; each row counts toward the
+    # values below a bracket or falls inside it.
+    joined = hist.join(targets, keys)
+    below = joined.groupBy(*keys, "__i").agg(
+        F.coalesce(F.sum(F.when(F.col("__v") < F.col("__blo"), F.col("__c"))), F.lit(0)).alias("__below"))
+    inside = joined.where((F.col("__v") >= F.col("__blo")) & (F.col("__v") <= F.col("__bhi")))
+    inside = inside.join(below, keys + ["__i"])
+    picked = _pick(_walk(inside, keys + ["__i"]), keys + ["__i"])
+
+    # Groups whose bracket missed a target rank walk their whole histogram.
+    found = picked.select(*keys, "__i", "__vlo", "__vhi")
+    missed = targets.join(found, keys + ["__i"], "left").where(
+        F.col("__vlo").isNull() | F.col("__vhi").isNull()).select(*keys, "__i", "__lo", "__hi", "__frac")
+    full = hist.join(missed, keys).withColumn("__below", F.lit(0).cast("long"))
+    repaired = _pick(_walk(full, keys + ["__i"]), keys + ["__i"])
+    ok = picked.where(F.col("__vlo").isNotNull() & F.col("__vhi").isNotNull())
+    result = ok.unionByName(repaired)
+
+    return _spread(result, keys, groups, names)
+
+
+def _spread(result: DataFrame, keys: list[str], groups: list[str], names: list[str]) -> DataFrame:
+    value_at = (F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo")))
+    out = result.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("__i") == i, value_at)).alias(name) for i, name in enumerate(names)])
+    return out.select(*groups, *names)
+
+
+def _whole_histogram(hist: DataFrame, keys: list[str], groups: list[str], qs: dict[str, float]) -> DataFrame:
+    w_all = Window.partitionBy(*keys)
+    counted = hist.withColumn("__n", F.sum("__c").over(w_all)).withColumn("__below", F.lit(0).cast("long"))
+    per_q = []
+    for i, q in enumerate(qs.values()):
         pos = F.lit(q) * (F.col("__n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        covers_lo = (first_rank <= lo) & (lo <= last_rank)
-        covers_hi = (first_rank <= hi) & (hi <= last_rank)
-        aggs += [
-            F.max(F.when(covers_lo, v)).cast("double").alias(f"__lo_{name}"),
-            F.max(F.when(covers_hi, v)).cast("double").alias(f"__hi_{name}"),
-            F.max(pos - lo).alias(f"__f_{name}"),
-        ]
-        lo_v, hi_v, frac = F.col(f"__lo_{name}"), F.col(f"__hi_{name}"), F.col(f"__f_{name}")
-        finals.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    out = hist.groupBy(*groups).agg(*aggs)
-    return out.select(*groups, *finals)
+        per_q.append(F.struct(F.lit(i).alias("__i"), F.floor(pos).alias("__lo"), F.ceil(pos).alias("__hi"),
+                              (pos - F.floor(pos)).alias("__frac")))
+    walked = _walk(counted, keys)
+    expanded = walked.select("*", F.explode(F.array(*per_q)).alias("__t")).select("*", "__t.*").drop("__t")
+    return _spread(_pick(expanded, keys + ["__i"]), keys, groups, list(qs))
 
 
 def exact_median(df: DataFrame, value: str, groups: list[str], out: str = "mediana") -> DataFrame:
