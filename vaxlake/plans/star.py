@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions.keys import KEY_SEPARATOR, NULL_MARKER
-from vaxlake.operators import star
+from vaxlake.operators import star as star_ops
 from vaxlake.plans import duck
 from vaxlake.plans.cleaning import cleaned_doses
 from vaxlake.session import new_run_dir
@@ -19,38 +19,38 @@ D = duck
 
 def build_person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The person dimension of the cleaned doses."""
-    return star.person_dimension(cleaned_doses(spark, source_dir))
+    return star_ops.person_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_vaccine_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vaccine dimension (name and lot) of the cleaned doses."""
-    return star.vaccine_dimension(cleaned_doses(spark, source_dir))
+    return star_ops.vaccine_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_professional_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vaccinator dimension of the cleaned doses."""
-    return star.professional_dimension(cleaned_doses(spark, source_dir))
+    return star_ops.professional_dimension(cleaned_doses(spark, source_dir))
 
 
 def build_facility_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facility dimension of the catalogue."""
-    return star.facility_dimension(SourceTables(spark, source_dir).establecimiento)
+    return star_ops.facility_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_geography_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The province, canton and parish dimension of the catalogue."""
-    return star.geography_dimension(SourceTables(spark, source_dir).establecimiento)
+    return star_ops.geography_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_admin_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The administrative-zone dimension of the catalogue."""
-    return star.admin_dimension(SourceTables(spark, source_dir).establecimiento)
+    return star_ops.admin_dimension(SourceTables(spark, source_dir).establecimiento)
 
 
 def build_dose_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dose fact of the cleaned doses with keys to every dimension."""
     src = SourceTables(spark, source_dir)
-    return star.dose_fact(cleaned_doses(spark, source_dir), src.establecimiento)
+    return star_ops.dose_fact(cleaned_doses(spark, source_dir), src.establecimiento)
 
 
 def build_star_tables(spark: SparkSession, source_dir: str, run_dir: str) -> dict[str, DataFrame]:
@@ -60,20 +60,20 @@ def build_star_tables(spark: SparkSession, source_dir: str, run_dir: str) -> dic
     cleaned = spark.read.parquet(f"{run_dir}/cleaned")
     fac = src.establecimiento
     return {
-        "dim_tiempo": star.date_dimension(spark),
-        "dim_establecimiento": star.facility_dimension(fac),
-        "dim_dpa_geografico": star.geography_dimension(fac),
-        "dim_persona": star.person_dimension(cleaned),
-        "dim_vacuna": star.vaccine_dimension(cleaned),
-        "dim_profesional": star.professional_dimension(cleaned),
-        "dim_dpa_administrativo": star.admin_dimension(fac),
-        "fact_vacunacion": star.dose_fact(cleaned, fac),
+        "dim_tiempo": star_ops.date_dimension(spark),
+        "dim_establecimiento": star_ops.facility_dimension(fac),
+        "dim_dpa_geografico": star_ops.geography_dimension(fac),
+        "dim_persona": star_ops.person_dimension(cleaned),
+        "dim_vacuna": star_ops.vaccine_dimension(cleaned),
+        "dim_profesional": star_ops.professional_dimension(cleaned),
+        "dim_dpa_administrativo": star_ops.admin_dimension(fac),
+        "fact_vacunacion": star_ops.dose_fact(cleaned, fac),
     }
 
 
 def create_star_schema(lake: Lake) -> list[str]:
     """Create the eight star tables, empty and typed, where absent; return those created."""
-    return [name for name in star.STAR_TABLES if lake.create_if_absent(name, STAR_SCHEMA[name])]
+    return [name for name in star_ops.STAR_TABLES if lake.create_if_absent(name, STAR_SCHEMA[name])]
 
 
 def write_star_schema(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -82,9 +82,9 @@ def write_star_schema(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, Dat
     Each table is written aside before it replaces the old one, so a failure
     leaves every table either as it was or fully rewritten.
     """
-    for name in star.STAR_TABLES:
+    for name in star_ops.STAR_TABLES:
         lake.replace(name, tables[name].select(*STAR_SCHEMA[name].names))
-    return {name: lake.read(name, STAR_SCHEMA[name]) for name in star.STAR_TABLES}
+    return {name: lake.read(name, STAR_SCHEMA[name]) for name in star_ops.STAR_TABLES}
 
 
 def _written_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -94,14 +94,14 @@ def _written_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the star schema, then count key violations per table and rule."""
-    return star.star_integrity(_written_star(spark, source_dir))
+    return star_ops.star_integrity(_written_star(spark, source_dir))
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the whole star schema, then report rows and violations per table."""
     written = _written_star(spark, source_dir)
-    stats = star.star_table_stats(written).checkpoint()
-    checks = star.star_integrity(written, stats).groupBy("tabla").agg(
+    stats = star_ops.star_table_stats(written).checkpoint()
+    checks = star_ops.star_integrity(written, stats).groupBy("tabla").agg(
         F.sum("violaciones").cast("long").alias("violaciones"))
     return stats.join(checks, "tabla", "left").select(
         "tabla", "filas", F.coalesce("violaciones", F.lit(0)).cast("long").alias("violaciones"))
@@ -203,12 +203,12 @@ _STAR_SQL = {
 def _integrity_sql() -> str:
     ctes = ",\n".join(f"{name} as {sql}" for name, sql in _STAR_SQL.items())
     parts = []
-    for name in star.STAR_TABLES:
+    for name in star_ops.STAR_TABLES:
         parts.append(f"select '{name}' as tabla, 'pk_duplicado' as regla, "
                      f"cast(coalesce(sum(n), 0) as bigint) as violaciones from "
                      f"(select id, count(*) as n from {name} where id is not null group by id having count(*) > 1)")
         parts.append(f"select '{name}', 'pk_nulo', count(*) from {name} where id is null")
-    for fk, dim in star.FACT_FOREIGN_KEYS.items():
+    for fk, dim in star_ops.FACT_FOREIGN_KEYS.items():
         parts.append(f"select 'fact_vacunacion', 'fk_{fk}', count(*) from fact_vacunacion "
                      f"where {fk} is not null and {fk} not in (select id from {dim} where id is not null)")
     return f"with {ctes}\n" + "\nunion all\n".join(parts)
