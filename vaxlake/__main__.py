@@ -1,9 +1,9 @@
-"""Command line for scheduled runs, for use with ``spark-submit``.
+"""Command line for scheduled runs: ``python -m vaxlake ...`` or, on a cluster, ``spark-submit``.
 
-    spark-submit -m vaxlake full-run --sources /data/src --lake /data/lake --since 2021-01-01 --until 2021-12-31
-    spark-submit -m vaxlake star --sources /data/src --lake /data/star
-    spark-submit -m vaxlake snapshot --sources /data/src --out /data/snap --batch-rows 500000
-    spark-submit -m vaxlake compact --lake /data/lake --table lk_vacunacion_covid --files 64
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py full-run --sources /data/src --lake /data/lake --since 2021-01-01 --until 2021-12-31
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py star --sources /data/src --lake /data/star
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py snapshot --sources /data/src --out /data/snap --batch-rows 500000
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py compact --lake /data/lake --table lk_vacunacion_covid --files 64
 
 The session's ``spark.checkpoint.dir`` must name a folder shared by all executors.
 """
