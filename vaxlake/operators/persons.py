@@ -35,14 +35,8 @@ def dose_facts(events: DataFrame) -> DataFrame:
 
 def facility_provinces(facilities: DataFrame) -> DataFrame:
     """One row per catalogue code with its province; NULL when the code's rows disagree."""
-    return facilities.groupBy("uni_codigo").agg(
-        F.when(F.count_distinct("prv_codigo") == 1, F.first("prv_codigo", ignorenulls=True))
-        .when(F.count("prv_codigo") == 0, F.lit(None)).alias("prv_codigo_cat"),
-        F.max(F.when(F.col("prv_codigo").isNull(), 1).otherwise(0)).alias("__has_null"),
-    ).select(
-        "uni_codigo",
-        F.when(F.col("__has_null") == 0, F.col("prv_codigo_cat")).alias("prv_codigo_cat"),
-    )
+    agree = (F.count_distinct("prv_codigo") == 1) & (F.count("prv_codigo") == F.count(F.lit(1)))
+    return facilities.groupBy("uni_codigo").agg(F.when(agree, F.min("prv_codigo")).alias("prv_codigo_cat"))
 
 
 def with_province(events: DataFrame, facilities: DataFrame) -> DataFrame:

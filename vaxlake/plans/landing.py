@@ -185,10 +185,12 @@ def full_run(spark: SparkSession, source_dir: str, lake: Lake, since: str = "180
     landed = lake.read(EVENTS_TABLE, LANDED_EVENTS)
     land_registry(lake, landed, src.mpi_persona)
     land_facilities(lake, src.establecimiento)
-    modes_path = f"{lake.root}/_work/modes-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    modes_path = lake.scratch_path("modes")
     group_mode(landed).write.mode("errorifexists").parquet(modes_path)
     cleaned = clean_events(landed, src.homologacion, modes=spark.read.parquet(modes_path))
     lake.append_new_keys(CURATED_TABLE, cleaned, CURATED_KEY, null_safe=True)
+    # The committed batch no longer depends on the mode table.
+    lake.drop_scratch(modes_path)
     curated = lake.read(CURATED_TABLE)
     if profile:
         write_profiles(profile_subject_groups(curated, run_date or dt.date.today()), f"{lake.root}/profiles")

@@ -49,6 +49,16 @@ class Lake:
             if s.isDirectory() and s.getPath().getName().startswith("b-")
         )
 
+    def scratch_path(self, purpose: str) -> str:
+        """A new folder path for intermediate data of one run, hidden from readers."""
+        return f"{self.root}/_work/{purpose}-{uuid.uuid4().hex}"
+
+    def drop_scratch(self, path: str) -> None:
+        """Delete a folder obtained from ``scratch_path`` in this run."""
+        if not path.startswith(f"{self.root}/_work/"):
+            raise ValueError("only folders from scratch_path can be dropped")
+        self._fs.delete(self._Path(path), True)
+
     # -- reading -----------------------------------------------------------
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read every committed batch of a table; lower-case column names."""
