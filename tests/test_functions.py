@@ -22,6 +22,7 @@ def test_national_id_vectors(spark):
         (NAT, "0", "0000000000", True),
         (NAT, "AB123", "00000AB123", False),
         (NAT, "99000000020", "99000000020", False),
+        (NAT, "9900000002\n", "9900000002\n", False),
         ("PASAPORTE", "18", "18", None),
         (None, "18", "18", None),
     ]

@@ -33,7 +33,7 @@ def pad_if_digits(id_col) -> Column:
     """Left-pad all-digit IDs shorter than ten characters with zeros."""
     c = _col(id_col)
     return F.when(
-        c.rlike("^[0-9]+$") & (F.length(c) < NATIONAL_ID_LENGTH),
+        c.rlike(r"\A[0-9]+\z") & (F.length(c) < NATIONAL_ID_LENGTH),
         F.lpad(c, NATIONAL_ID_LENGTH, "0"),
     ).otherwise(c)
 
@@ -47,4 +47,4 @@ def luhn_valid10(id_col) -> Column:
     NULL input gives NULL.
     """
     c = _col(id_col)
-    return c.rlike("^[0-9]{10}$") & F.call_function("luhn_check", c)
+    return c.rlike(r"\A[0-9]{10}\z") & F.call_function("luhn_check", c)
