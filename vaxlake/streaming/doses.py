@@ -26,6 +26,8 @@ LANDING_KEY = ["fecha_aplicacion", "unicodigo", "num_iden", "dosis_aplicada"]
 LANDED = "lk_vacunacion_covid_stream"
 DAILY_COUNTS = "stream_daily_counts"
 DAILY_PERSONS = "stream_daily_persons"
+DAILY_RESULT = "stream_daily_result"
+DAILY_SCHEMA = "unicodigo string, fecha date, dosis bigint, personas bigint, mes date"
 
 
 def dose_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -71,6 +73,26 @@ def daily_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
 
 
 def _fold_daily(lake: Lake, rows: DataFrame, e: str) -> None:
+    _fold_state(lake, rows, e)
+    # The months this micro-batch touched: one entry per calendar month present.
+    months = [r[0] for r in rows.select(F.trunc("fecha", "month")).distinct().collect()]
+    if months:
+        refresh_months(lake, months)
+
+
+def refresh_months(lake: Lake, months: list) -> None:
+    """Recompute the result rows of ``months`` from the state and overwrite only their partitions.
+
+    The result table is partitioned by month; each touched month is written
+    as one file (a month holds at most days x facilities rows).
+    """
+    in_months = F.trunc("fecha", "month").isin(months)
+    totals = _totals(lake, in_months).withColumn("mes", F.trunc("fecha", "month"))
+    (totals.repartition("mes").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(lake.path(DAILY_RESULT)))
+
+
+def _fold_state(lake: Lake, rows: DataFrame, e: str) -> None:
     counts = rows.groupBy("unicodigo", "fecha").agg(F.count(F.lit(1)).alias("dosis"))
     lake.append(DAILY_COUNTS, counts, batch_id=e)
     if lake.has_batch(DAILY_PERSONS, e):
@@ -83,7 +105,7 @@ def _fold_daily(lake: Lake, rows: DataFrame, e: str) -> None:
 
 def start_daily_counts(spark: SparkSession, folder: str, lake: Lake, checkpoint: str,
                        files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the daily-count stream; ``daily_result(lake)`` is the current result."""
+    """Start the daily-count stream; ``daily_result(lake)`` reads the result table it keeps current."""
     lake.create_if_absent(DAILY_COUNTS, "unicodigo string, fecha date, dosis bigint")
     lake.create_if_absent(DAILY_PERSONS, "unicodigo string, fecha date, persona string")
     w = dose_stream(spark, folder, files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
@@ -91,10 +113,21 @@ def start_daily_counts(spark: SparkSession, folder: str, lake: Lake, checkpoint:
     return w.foreachBatch(lambda df, epoch: daily_micro_batch(lake, df, epoch)).start()
 
 
-def daily_result(lake: Lake) -> DataFrame:
-    """Doses and distinct persons per (facility, day) from the state written so far."""
-    counts = lake.read(DAILY_COUNTS).groupBy("unicodigo", "fecha").agg(F.sum("dosis").cast("long").alias("dosis"))
-    persons = lake.read(DAILY_PERSONS).groupBy("unicodigo", "fecha").agg(F.count(F.lit(1)).alias("personas"))
+def _totals(lake: Lake, days=None) -> DataFrame:
+    counts, persons = lake.read(DAILY_COUNTS), lake.read(DAILY_PERSONS)
+    if days is not None:
+        counts, persons = counts.where(days), persons.where(days)
+    counts = counts.groupBy("unicodigo", "fecha").agg(F.sum("dosis").cast("long").alias("dosis"))
+    persons = persons.groupBy("unicodigo", "fecha").agg(F.count(F.lit(1)).alias("personas"))
     cond = counts["unicodigo"].eqNullSafe(persons["unicodigo"]) & (counts["fecha"] == persons["fecha"])
     return counts.join(persons, cond, "left").select(
         counts["unicodigo"], counts["fecha"], "dosis", F.coalesce("personas", F.lit(0)).cast("long").alias("personas"))
+
+
+def daily_result(lake: Lake) -> DataFrame:
+    """The result table: doses and distinct persons per (facility, day), current after each micro-batch."""
+    path = lake.path(DAILY_RESULT)
+    spark = lake.spark
+    if not lake.exists(DAILY_RESULT):
+        return spark.createDataFrame([], "unicodigo string, fecha date, dosis bigint, personas bigint")
+    return spark.read.schema(DAILY_SCHEMA).parquet(path).select("unicodigo", "fecha", "dosis", "personas")
