@@ -47,9 +47,28 @@ def land_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int, table: str = L
         return
     rows = to_calendar_dates(batch)
     one = keep_first_by_key(rows, {f"__k{i}": F.col(k) for i, k in enumerate(LANDING_KEY)}, id_as_number())
-    if lake.exists(table):
-        one = new_rows_by_key(one, lake.read(table, LANDED_EVENTS), LANDING_KEY, null_safe=True)
-    lake.append(table, one, batch_id=_epoch(epoch_id))
+    one = one.persist()
+    try:
+        new = one
+        if lake.exists(table):
+            target = lake.read(table, LANDED_EVENTS).where(_dates_like(one, "fecha_aplicacion"))
+            new = new_rows_by_key(one, target, LANDING_KEY, null_safe=True)
+        lake.append(table, new.sortWithinPartitions("fecha_aplicacion"), batch_id=_epoch(epoch_id))
+    finally:
+        one.unpersist()
+
+
+def _dates_like(batch: DataFrame, column: str):
+    """A filter keeping the stored rows whose date could equal one of the batch's dates.
+
+    The date is part of the key, so only stored rows between the batch's
+    earliest and latest date (and NULL dates, when the batch has any) can
+    match; files sorted by date let the scan skip the rest.
+    """
+    lo, hi, nulls = batch.agg(F.min(column), F.max(column), F.max(F.col(column).isNull().cast("int"))).first()
+    c = F.col(column)
+    cond = c.between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
+    return cond | c.isNull() if nulls else cond
 
 
 def start_landing(spark: SparkSession, folder: str, lake: Lake, checkpoint: str,
@@ -94,13 +113,14 @@ def refresh_months(lake: Lake, months: list) -> None:
 
 def _fold_state(lake: Lake, rows: DataFrame, e: str) -> None:
     counts = rows.groupBy("unicodigo", "fecha").agg(F.count(F.lit(1)).alias("dosis"))
-    lake.append(DAILY_COUNTS, counts, batch_id=e)
+    lake.append(DAILY_COUNTS, counts.sortWithinPartitions("fecha"), batch_id=e)
     if lake.has_batch(DAILY_PERSONS, e):
         return
     persons = rows.where(F.col("persona").isNotNull()).distinct()
     if lake.exists(DAILY_PERSONS):
-        persons = new_rows_by_key(persons, lake.read(DAILY_PERSONS), ["unicodigo", "fecha", "persona"], True)
-    lake.append(DAILY_PERSONS, persons, batch_id=e)
+        seen = lake.read(DAILY_PERSONS).where(_dates_like(rows, "fecha"))
+        persons = new_rows_by_key(persons, seen, ["unicodigo", "fecha", "persona"], True)
+    lake.append(DAILY_PERSONS, persons.sortWithinPartitions("fecha"), batch_id=e)
 
 
 def start_daily_counts(spark: SparkSession, folder: str, lake: Lake, checkpoint: str,
