@@ -50,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"vaxlake-{args.command}").getOrCreate())
     if args.command == "full-run":

@@ -172,6 +172,7 @@ def add_age(df: DataFrame, born: str = BIRTH_DATE, given: str = EVENT_DATE) -> D
 
 
 def add_age_band(df: DataFrame, years: str = "edad_anios", out: str = "grupo_etario") -> DataFrame:
+    """Add the age-band label of ``years``; the column must exist."""
     if years not in df.columns:
         raise ValueError(f"column {years!r} is required to derive age bands")
     return df.withColumn(out, age_band(years))

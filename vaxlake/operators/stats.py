@@ -125,4 +125,5 @@ def _whole_histogram(hist: DataFrame, keys: list[str], groups: list[str], qs: di
 
 
 def exact_median(df: DataFrame, value: str, groups: list[str], out: str = "mediana") -> DataFrame:
+    """Exact median of ``value`` per group (see ``exact_quantiles``)."""
     return exact_quantiles(df, value, groups, {out: 0.5})

@@ -14,10 +14,12 @@ SENTINEL = "DATE '1900-01-01'"
 
 
 def strip(c: str) -> str:
+    """SQL: ``c`` without leading and trailing Unicode white space."""
     return f"trim({c}, '{WS}')"
 
 
 def norm(c: str) -> str:
+    """SQL: ``c`` stripped of edge white space and upper-cased."""
     return f"upper({strip(c)})"
 
 
@@ -36,25 +38,30 @@ def luhn10(c: str) -> str:
 
 
 def pad_national(id_expr: str, tipo_norm: str) -> str:
+    """SQL: the ID zero-padded to ten characters when the type is the national card."""
     return (f"case when {tipo_norm} = 'CÉDULA DE IDENTIDAD' and length({id_expr}) < 10 "
             f"then lpad({id_expr}, 10, '0') else {id_expr} end")
 
 
 def pad_digits(id_expr: str) -> str:
+    """SQL: the ID zero-padded to ten characters when it is all digits."""
     return (f"case when regexp_full_match({id_expr}, '[0-9]+') and length({id_expr}) < 10 "
             f"then lpad({id_expr}, 10, '0') else {id_expr} end")
 
 
 def months(b: str, a: str) -> str:
+    """SQL: whole calendar months from ``b`` to ``a`` (a month counts once its day is reached)."""
     return (f"(12 * (year({a}) - year({b})) + month({a}) - month({b}) "
             f"- case when day({a}) < day({b}) then 1 else 0 end)")
 
 
 def whole_years(b: str, a: str) -> str:
+    """SQL: whole calendar years from ``b`` to ``a``, floored."""
     return f"cast(floor({months(b, a)} / 12.0) as integer)"
 
 
 def age_columns(b: str, a: str) -> str:
+    """SQL: the four age columns (total days, years, months, days) from ``b`` to ``a``."""
     borrow = f"case when day({a}) < day({b}) then 1 else 0 end"
     m = months(b, a)
     return (
@@ -66,6 +73,7 @@ def age_columns(b: str, a: str) -> str:
 
 
 def age_band(y: str) -> str:
+    """SQL: the age-band label of whole years ``y``."""
     return (
         f"case when {y} is null then 'NO DEFINIDO' when {y} < 1 then 'MENOR DE 1 AÑO' "
         f"when {y} < 5 then 'DE 1 A 4 AÑOS' when {y} < 10 then 'DE 5 A 9 AÑOS' "
@@ -75,16 +83,19 @@ def age_band(y: str) -> str:
 
 
 def dose_number(c: str) -> str:
+    """SQL: dose number 1-4 of a dose label, else NULL."""
     n = norm(c)
     return (f"case {n} when '1' then 1 when '2' then 2 when '3' then 3 when '4' then 4 "
             f"when 'PRIMERA' then 1 when 'SEGUNDA' then 2 when 'TERCERA' then 3 when 'CUARTA' then 4 end")
 
 
 def real_date(c: str) -> str:
+    """SQL: the calendar date of ``c``, NULL for the sentinel."""
     return f"case when cast({c} as date) <> {SENTINEL} then cast({c} as date) end"
 
 
 def lookup(catalogo: str) -> str:
+    """SQL: the trimmed, de-duplicated (k, v) pairs of one homologation catalogue."""
     return (f"(select distinct {strip('valor_original')} as k, {strip('valor_homologado')} as v "
             f"from homologacion where catalogo = '{catalogo}')")
 

@@ -78,6 +78,7 @@ def daily_doses_by_facility(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_doses(ev: DataFrame) -> DataFrame:
+    """Doses and distinct people per raw facility code and real calendar day of ``ev``."""
     d = real_date("fecha_aplicacion")
     return (
         ev.where(d.isNotNull())

@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
+    """Apply ``RECOMMENDED_CONF`` to a session and return it."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
     return spark

@@ -195,6 +195,7 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
 
 
 def key_condition(left: DataFrame, right: DataFrame, keys: list[str], null_safe: bool):
+    """Join condition equating ``keys`` of two frames, NULL-safe or plain."""
     conds = [left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k] for k in keys]
     return reduce(lambda a, b: a & b, conds)
 

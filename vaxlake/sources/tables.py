@@ -8,6 +8,7 @@ from vaxlake.sources.schemas import SOURCE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of source table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -31,6 +31,7 @@ DAILY_SCHEMA = "unicodigo string, fecha date, dosis bigint, personas bigint, mes
 
 
 def dose_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Dose files arriving in ``folder``, read as a stream with the declared schema."""
     reader = spark.readStream.schema(COVID_EVENTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
