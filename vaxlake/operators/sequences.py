@@ -36,21 +36,25 @@ def bucket_of(col: Column, bounds: list) -> Column:
     return F.size(F.filter(arr, lambda b: b < col))
 
 
-def _bucketed(df: DataFrame, order_col: str, buckets: int | None) -> DataFrame:
+def _bucketed(df: DataFrame, order_col: str, buckets: int | None, bounds_from: DataFrame | None = None) -> DataFrame:
     n = buckets or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bounds = range_bounds(df.where(F.col(order_col).isNotNull()), order_col, n)
+    source = df if bounds_from is None else bounds_from
+    bounds = range_bounds(source.where(F.col(order_col).isNotNull()), order_col, n)
     return df.withColumn(_B, bucket_of(F.col(order_col), bounds))
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value_col`` over rows with a strictly smaller ``order_col``.
 
     Within a range, a running maximum over a frame ending just before the
     current key gives the local part; the maxima of all earlier ranges give
     the rest. The key must be integral. Rows with a NULL key are dropped.
+    Range cut points only steer the work, so ``bounds_from`` may name a
+    cheaper frame with the same ``order_col`` (for instance before a costly
+    de-duplication) to compute them from.
     """
-    parts = _bucketed(df.where(F.col(order_col).isNotNull()), order_col, buckets)
+    parts = _bucketed(df.where(F.col(order_col).isNotNull()), order_col, buckets, bounds_from)
     local_w = Window.partitionBy(_B).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     local = parts.withColumn("__local", F.max(value_col).over(local_w))
     summary = parts.groupBy(_B).agg(F.max(value_col).alias("__pmax"))

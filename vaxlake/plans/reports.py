@@ -362,11 +362,14 @@ from pr join f on pr.persona = f.persona group by pr.persona, pr.n
 
 def late_arrivals_report(spark: SparkSession, source_dir: str, threshold_days: int = 30) -> DataFrame:
     """Doses dated more than ``threshold_days`` before the latest date among rows with smaller ids."""
-    ev = SourceTables(spark, source_dir).dosis_covid.distinct()
+    raw = SourceTables(spark, source_dir).dosis_covid
     d = real_date("fecha_aplicacion")
-    rows = ev.where(d.isNotNull()).select("id_vac_depu", d.alias("fecha_aplicacion"),
-                                         id_as_number().alias("__idn"))
-    with_prev = prefix_max_before(rows, order_col="__idn", value_col="fecha_aplicacion", out="fecha_max_previa")
+    rows = raw.distinct().where(d.isNotNull()).select("id_vac_depu", d.alias("fecha_aplicacion"),
+                                                     id_as_number().alias("__idn"))
+    # Cut points come from the raw id column: one cheap pass, no de-duplication.
+    ids = raw.select(id_as_number().alias("__idn"))
+    with_prev = prefix_max_before(rows, order_col="__idn", value_col="fecha_aplicacion", out="fecha_max_previa",
+                                  bounds_from=ids)
     gap = F.datediff("fecha_max_previa", "fecha_aplicacion").cast("long")
     return with_prev.where(gap > threshold_days).select(
         "id_vac_depu", "fecha_aplicacion", "fecha_max_previa", gap.alias("dias_retraso"))
