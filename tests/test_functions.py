@@ -113,3 +113,18 @@ def test_lookup_conflicts_fail_or_stay_unmatched(spark):
     src = spark.createDataFrame([(" x",), ("y",), (None,)], "e string")
     got = sorted(map_values(src, h, "etnia", "e", "out").collect(), key=str)
     assert got == sorted([(" x", "X1"), ("y", "Y"), (None, None)], key=str)
+
+
+def test_age_from_imputed_date(spark, sf_small):
+    from vaxlake.operators.cleaning import clean_events
+    from vaxlake.sources.tables import SourceTables
+
+    src = SourceTables(spark, sf_small)
+    raw = clean_events(src.dosis_covid, src.homologacion)
+    imputed = clean_events(src.dosis_covid, src.homologacion, age_date_col="fecha_aplicacion_final")
+    sentinel = F.col("fecha_aplicacion") == F.lit(dt.date(1900, 1, 1))
+    assert raw.count() == imputed.count()
+    got = imputed.where(sentinel & F.col("fecha_aplicacion_final").isNotNull()).select(
+        "fecha_nacimiento", "fecha_aplicacion_final", "edad_total_dias").collect()
+    assert got and all(r.edad_total_dias == (r.fecha_aplicacion_final - r.fecha_nacimiento).days
+                       for r in got if r.fecha_nacimiento is not None)

@@ -195,7 +195,8 @@ def clean_events(events: DataFrame, homologacion: DataFrame, modes: DataFrame |
     mode (every row votes, including rows dropped later), normalise person
     text, drop rows without an ID, pad and validate national IDs, derive the
     calendar age from ``age_date_col`` (the raw date by default, so
-    sentinel rows get negative ages) and the age band, and map ethnicity,
+    sentinel rows get negative ages; pass ``fecha_aplicacion_final`` to age
+    from the imputed date) and the age band, and map ethnicity,
     dropping unmapped rows. Output: the event columns without ``etnia``,
     both dates as calendar dates, then the derived columns and ``etnia``.
     """
@@ -207,8 +208,7 @@ def clean_events(events: DataFrame, homologacion: DataFrame, modes: DataFrame |
     df = drop_missing_ids(df)
     df = pad_national_ids(df)
     df = validate_national_ids(df)
-    age_from = "fecha_aplicacion_final" if age_date_col == "fecha_aplicacion_final" else age_date_col
-    df = add_age(df, BIRTH_DATE, age_from)
+    df = add_age(df, BIRTH_DATE, age_date_col)
     df = add_age_band(df)
     df = map_ethnicity(df, homologacion)
     base = [c for c in events.columns if c != "etnia"]
