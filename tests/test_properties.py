@@ -168,3 +168,20 @@ def test_exact_quantiles_without_groups_and_wide_values(spark):
     clean = [v for v in values if v is not None]
     assert abs(got.p - float(np.quantile(clean, 0.37))) < 1e-12
     assert abs(got.m - float(np.quantile(clean, 0.5))) < 1e-12
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.sampled_from(["a", "b", "c", "d", "e", "", " a"]),
+                          st.text(alphabet="xyz", min_size=1, max_size=3)), max_size=300),
+       st.sampled_from([1, 3, 64]))
+def test_top_values_match_brute_force(spark, values, buckets):
+    from vaxlake.operators.profile import profile_frequencies
+
+    df = spark.createDataFrame([(v,) for v in values], "c string")
+    got = [(r.rango, r.valor, r.frecuencia) for r in
+           profile_frequencies(df, ["c"], top=5, salt_buckets=buckets).orderBy("rango").collect()]
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:5]
+    assert got == [(i + 1, v, n) for i, (v, n) in enumerate(ranked)]

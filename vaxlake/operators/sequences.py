@@ -19,11 +19,17 @@ _B = "__bucket"
 
 
 def range_bounds(df: DataFrame, order_col: str, buckets: int) -> list:
-    """Up to ``buckets - 1`` ascending cut points of ``order_col`` (a small list on the driver)."""
+    """Up to ``buckets - 1`` ascending cut points of ``order_col`` (a small list on the driver).
+
+    The sketch's rank error is kept at a tenth of a bucket, so buckets stay
+    near equal in size however many there are. The order key should be close
+    to unique (a row id): rows with equal keys always share a bucket.
+    """
     if buckets <= 1:
         return []
     qs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(order_col, qs, 10_000).alias("b")).first()
+    accuracy = max(10_000, 10 * buckets)
+    row = df.agg(F.percentile_approx(order_col, qs, accuracy).alias("b")).first()
     cuts = row["b"] if row is not None and row["b"] is not None else []
     return sorted(set(cuts))
 
