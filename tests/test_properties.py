@@ -185,3 +185,20 @@ def test_top_values_match_brute_force(spark, values, buckets):
         counts[v] = counts.get(v, 0) + 1
     ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:5]
     assert got == [(i + 1, v, n) for i, (v, n) in enumerate(ranked)]
+
+
+def test_ordered_operators_with_a_hot_key(spark):
+    # Made-up rows: one key holds a third of them.
+    rows = [(7 if i % 3 == 0 else i, i % 97) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    numbered = sorted(number_rows(df, "k", buckets=5, salt=16).collect(), key=lambda r: r.rnum)
+    assert [r.rnum for r in numbered] == list(range(1, len(rows) + 1))
+    assert [r.k for r in numbered] == sorted(k for k, _ in rows)
+    got = sorted((r.k, r.v, r.m) for r in prefix_max_before(df, "k", "v", "m", buckets=5).collect())
+    best = {}
+    running = None
+    for k in sorted({k for k, _ in rows}):
+        best[k] = running
+        top = max(v for kk, v in rows if kk == k)
+        running = top if running is None else max(running, top)
+    assert got == sorted((k, v, best[k]) for k, v in rows)

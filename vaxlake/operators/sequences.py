@@ -53,38 +53,56 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
                       buckets: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value_col`` over rows with a strictly smaller ``order_col``.
 
-    Within a range, a running maximum over a frame ending just before the
-    current key gives the local part; the maxima of all earlier ranges give
-    the rest. The key must be integral. Rows with a NULL key are dropped.
-    Range cut points only steer the work, so ``bounds_from`` may name a
-    cheaper frame with the same ``order_col`` (for instance before a costly
-    de-duplication) to compute them from.
+    Rows are first reduced to one maximum per key (combined map-side, so a
+    key held by a third of the rows costs one row per task). Over the
+    distinct keys, a running maximum within each key range gives the local
+    part and the maxima of all earlier ranges give the rest; the result is
+    joined back on the key. The key must be integral. Rows with a NULL key
+    are dropped. Range cut points only steer the work, so ``bounds_from``
+    may name a cheaper frame with the same ``order_col`` to compute them from.
     """
-    parts = _bucketed(df.where(F.col(order_col).isNotNull()), order_col, buckets, bounds_from)
-    local_w = Window.partitionBy(_B).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
-    local = parts.withColumn("__local", F.max(value_col).over(local_w))
-    summary = parts.groupBy(_B).agg(F.max(value_col).alias("__pmax"))
+    rows = df.where(F.col(order_col).isNotNull())
+    per_key = rows.groupBy(order_col).agg(F.max(value_col).alias("__kmax"))
+    parts = _bucketed(per_key, order_col, buckets, bounds_from)
+    local_w = Window.partitionBy(_B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = parts.withColumn("__local", F.max("__kmax").over(local_w))
+    summary = parts.groupBy(_B).agg(F.max("__kmax").alias("__pmax"))
     # One row per range: a global window here is over a handful of rows.
     before_w = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("__before", F.max("__pmax").over(before_w)).select(_B, "__before")
-    joined = local.join(F.broadcast(summary), _B, "left")
-    return joined.withColumn(out, F.greatest("__local", "__before")).drop(_B, "__local", "__before")
+    keyed = local.join(F.broadcast(summary), _B, "left").select(
+        order_col, F.greatest("__local", "__before").alias(out))
+    return rows.join(keyed, order_col, "left")
 
 
-def number_rows(df: DataFrame, order_col: str, out: str = "rnum", buckets: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_col: str, out: str = "rnum", buckets: int | None = None,
+                salt: int = 64) -> DataFrame:
     """Number rows 1..N in non-decreasing ``order_col`` order without a single-task sort.
 
-    Rows are numbered within their key range; each range's offset is the
-    count of all earlier ranges, from a summary with one row per range. Rows
-    with equal keys share a range and take consecutive numbers in any order.
-    NULL keys come first.
+    Rows are grouped into cells of (key, salt), the salt a hash of the whole
+    row, so a key held by many rows spreads over ``salt`` cells. Cells are
+    numbered in (key, salt) order by range buckets of the key plus per-bucket
+    offsets; each row's number is its cell's offset plus its position inside
+    the cell. Rows with equal keys take consecutive numbers in an order fixed
+    by their content. NULL keys come first.
     """
-    parts = _bucketed(df, order_col, buckets).withColumn(
+    cols = df.columns
+    keyed = df.withColumn("__s", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(salt)))
+    cells = keyed.groupBy(order_col, "__s").agg(F.count(F.lit(1)).alias("__cnt"))
+    cells = _bucketed(cells, order_col, buckets).withColumn(
         _B, F.when(F.col(order_col).isNull(), F.lit(-1)).otherwise(F.col(_B)))
-    local_w = Window.partitionBy(_B).orderBy(F.col(order_col).asc_nulls_first())
-    local = parts.withColumn("__local", F.row_number().over(local_w))
-    counts = parts.groupBy(_B).agg(F.count(F.lit(1)).alias("__cnt"))
+    within_w = (Window.partitionBy(_B).orderBy(F.col(order_col).asc_nulls_first(), "__s")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    cells = cells.withColumn("__within", F.coalesce(F.sum("__cnt").over(within_w), F.lit(0)))
+    totals = cells.groupBy(_B).agg(F.sum("__cnt").alias("__tot"))
     off_w = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__off", F.coalesce(F.sum("__cnt").over(off_w), F.lit(0))).select(_B, "__off")
-    joined = local.join(F.broadcast(offsets), _B, "left")
-    return joined.withColumn(out, (F.col("__off") + F.col("__local")).cast("long")).drop(_B, "__local", "__off")
+    offsets = totals.withColumn("__boff", F.coalesce(F.sum("__tot").over(off_w), F.lit(0))).select(_B, "__boff")
+    cells = cells.join(F.broadcast(offsets), _B).select(
+        F.col(order_col).alias("__key"), F.col("__s").alias("__cs"),
+        (F.col("__boff") + F.col("__within")).alias("__off"))
+    cond = F.col(order_col).eqNullSafe(F.col("__key")) & (F.col("__s") == F.col("__cs"))
+    joined = keyed.join(cells, cond, "left").drop("__key", "__cs")
+    tiebreak = [F.col(c).asc_nulls_first() for c in cols]
+    cell_w = Window.partitionBy(order_col, "__s").orderBy(*tiebreak)
+    numbered = joined.withColumn(out, (F.col("__off") + F.row_number().over(cell_w)).cast("long"))
+    return numbered.drop("__s", "__off")
