@@ -97,12 +97,18 @@ def number_rows(df: DataFrame, order_col: str, out: str = "rnum", buckets: int |
     totals = cells.groupBy(_B).agg(F.sum("__cnt").alias("__tot"))
     off_w = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__boff", F.coalesce(F.sum("__tot").over(off_w), F.lit(0))).select(_B, "__boff")
-    cells = cells.join(F.broadcast(offsets), _B).select(
-        F.col(order_col).alias("__key"), F.col("__s").alias("__cs"),
-        (F.col("__boff") + F.col("__within")).alias("__off"))
-    cond = F.col(order_col).eqNullSafe(F.col("__key")) & (F.col("__s") == F.col("__cs"))
-    joined = keyed.join(cells, cond, "left").drop("__key", "__cs")
-    tiebreak = [F.col(c).asc_nulls_first() for c in cols]
-    cell_w = Window.partitionBy(order_col, "__s").orderBy(*tiebreak)
+    # Cells and rows meet on plain equality of (key present, key, salt), the
+    # same columns the per-cell window uses, so the rows are shuffled once.
+    def cell_key(frame):
+        return frame.withColumns({"__nk": F.col(order_col).isNull(),
+                                  "__ck": F.coalesce(F.col(order_col).cast("string"), F.lit(""))})
+
+    cells = cell_key(cells.join(F.broadcast(offsets), _B)).select(
+        "__nk", "__ck", "__s", (F.col("__boff") + F.col("__within")).alias("__off"))
+    joined = cell_key(keyed).join(cells, ["__nk", "__ck", "__s"], "left")
+    # Content order inside a cell keeps numbering identical when a task is
+    # recomputed; the row hash decides almost every comparison.
+    tiebreak = [F.xxhash64(*[F.col(c) for c in cols], F.lit(1))] + [F.col(c).asc_nulls_first() for c in cols]
+    cell_w = Window.partitionBy("__nk", "__ck", "__s").orderBy(*tiebreak)
     numbered = joined.withColumn(out, (F.col("__off") + F.row_number().over(cell_w)).cast("long"))
-    return numbered.drop("__s", "__off")
+    return numbered.drop("__s", "__off", "__nk", "__ck")
