@@ -23,19 +23,21 @@ def write_mode_table(modes: DataFrame, path: str, single_file: bool = False) ->
     write_csv(modes.select("unicodigo", "nombre_vacuna", "moda"), path, single_file)
 
 
-def cleaned_doses(spark: SparkSession, source_dir: str, run_dir: str | None = None) -> DataFrame:
+def cleaned_doses(spark: SparkSession, source_dir: str, run_dir: str | None = None,
+                  mode_csv: bool = True) -> DataFrame:
     """The cleaned dose rows of every source dose.
 
     The mode table is materialised once in the run folder (as Parquet for the
-    join and as the CSV deliverable) so the aggregation is not recomputed and
-    the plan's lineage is cut there.
+    join and, with ``mode_csv``, as the CSV deliverable) so the aggregation is
+    not recomputed and the plan's lineage is cut there.
     """
     src = SourceTables(spark, source_dir)
     run_dir = run_dir or new_run_dir(spark, "clean")
     events = src.dosis_covid
     group_mode(events).write.mode("errorifexists").parquet(f"{run_dir}/modes")
     modes = spark.read.parquet(f"{run_dir}/modes")
-    write_mode_table(modes, f"{run_dir}/modes_csv")
+    if mode_csv:
+        write_mode_table(modes, f"{run_dir}/modes_csv")
     return clean_events(events, src.homologacion, modes=modes)
 
 

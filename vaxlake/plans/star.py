@@ -56,7 +56,8 @@ def build_dose_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_star_tables(spark: SparkSession, source_dir: str, run_dir: str) -> dict[str, DataFrame]:
     """Every star table as a DataFrame; the cleaned doses are materialised once and shared."""
     src = SourceTables(spark, source_dir)
-    cleaned_doses(spark, source_dir, run_dir).write.mode("errorifexists").parquet(f"{run_dir}/cleaned")
+    cleaned_doses(spark, source_dir, run_dir, mode_csv=False).write.mode("errorifexists").parquet(
+        f"{run_dir}/cleaned")
     cleaned = spark.read.parquet(f"{run_dir}/cleaned")
     fac = src.establecimiento
     return {
