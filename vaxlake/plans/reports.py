@@ -579,11 +579,10 @@ UNMAPPED_COLUMNS = {"etnia": "etnia", "nacionalidad": "nacionalidad", "vacuna":
 def unmapped_lookup_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised values that their homologation catalogue does not map, with row counts."""
     src = SourceTables(spark, source_dir)
-    ev = src.dosis_covid
-    stacked = None
-    for catalogo, column in UNMAPPED_COLUMNS.items():
-        part = ev.select(F.lit(catalogo).alias("catalogo"), norm(column).alias("valor"))
-        stacked = part if stacked is None else stacked.unionByName(part)
+    # One scan: each dose row becomes one (catalogue, value) cell per looked-up column.
+    cells = F.array(*[F.struct(F.lit(cat).alias("catalogo"), norm(col).alias("valor"))
+                      for cat, col in UNMAPPED_COLUMNS.items()])
+    stacked = src.dosis_covid.select(F.explode(cells).alias("__c")).select("__c.*")
     counts = stacked.where(F.col("valor").isNotNull()).groupBy("catalogo", "valor").agg(_count().alias("filas"))
     keys = None
     for catalogo in UNMAPPED_COLUMNS:
