@@ -51,3 +51,24 @@ def test_landing_and_daily_counts_restart(spark):
     got = sorted(doses.daily_result(lake).collect(), key=str)
     want = sorted(daily_doses(everything).collect(), key=str)
     assert got == want
+
+
+def test_replayed_epoch_lands_once(spark):
+    run = new_run_dir(spark, "test-replay")
+    lake = Lake(spark, f"{run}/lake")
+    lake.create_if_absent(doses.LANDED, LANDED_EVENTS)
+    first, second = _rows(spark, BATCHES[0]), _rows(spark, BATCHES[1])
+    doses.land_micro_batch(lake, first, 0)
+    doses.land_micro_batch(lake, second, 1)
+    landed = lake.read(doses.LANDED, LANDED_EVENTS).count()
+    # Structured Streaming re-runs the last epoch after a crash before its commit.
+    doses.land_micro_batch(lake, second, 1)
+    assert lake.read(doses.LANDED, LANDED_EVENTS).count() == landed
+
+    daily = Lake(spark, f"{run}/daily")
+    daily.create_if_absent(doses.DAILY_COUNTS, "unicodigo string, fecha date, dosis bigint")
+    daily.create_if_absent(doses.DAILY_PERSONS, "unicodigo string, fecha date, persona string")
+    for epoch, batch in enumerate((first, second, second)):
+        doses.daily_micro_batch(daily, batch, min(epoch, 1))
+    both = first.unionByName(second)
+    assert sorted(doses.daily_result(daily).collect(), key=str) == sorted(daily_doses(both).collect(), key=str)
