@@ -59,8 +59,9 @@ def main(argv: list[str] | None = None) -> int:
                                    profile=args.profile, run_date=run_date)
         print(f"curated rows: {curated.count()}")
     elif args.command == "star":
-        written = star.write_star_schema(
-            Lake(spark, args.lake), star.build_star_tables(spark, args.sources, new_run_dir(spark, "star")))
+        lake = Lake(spark, args.lake)
+        star.create_star_schema(lake)
+        written = star.write_star_schema(lake, star.build_star_tables(spark, args.sources, new_run_dir(spark, "star")))
         checks = star_integrity(written).where(F.col("violaciones") > 0).collect()
         for row in checks:
             print(f"{row.tabla} {row.regla}: {row.violaciones}")

@@ -88,9 +88,12 @@ def write_star_schema(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, Dat
     return {name: lake.read(name, STAR_SCHEMA[name]) for name in star_ops.STAR_TABLES}
 
 
-def _written_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _written_star(spark: SparkSession, source_dir: str, create_first: bool = False) -> dict[str, DataFrame]:
     run_dir = new_run_dir(spark, "star")
-    return write_star_schema(Lake(spark, f"{run_dir}/lake"), build_star_tables(spark, source_dir, run_dir))
+    lake = Lake(spark, f"{run_dir}/lake")
+    if create_first:
+        create_star_schema(lake)
+    return write_star_schema(lake, build_star_tables(spark, source_dir, run_dir))
 
 
 def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,8 +102,8 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build and write the whole star schema, then report rows and violations per table."""
-    written = _written_star(spark, source_dir)
+    """Create the star tables where absent, write each whole, then report rows and violations per table."""
+    written = _written_star(spark, source_dir, create_first=True)
     stats = star_ops.star_table_stats(written).checkpoint()
     checks = star_ops.star_integrity(written, stats).groupBy("tabla").agg(
         F.sum("violaciones").cast("long").alias("violaciones"))
