@@ -102,8 +102,8 @@ def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the star tables where absent, write each whole, then report rows and violations per table."""
-    written = _written_star(spark, source_dir, create_first=True)
+    """Write each star table whole (creating absent ones), then report rows and violations per table."""
+    written = _written_star(spark, source_dir)
     stats = star_ops.star_table_stats(written).checkpoint()
     checks = star_ops.star_integrity(written, stats).groupBy("tabla").agg(
         F.sum("violaciones").cast("long").alias("violaciones"))
