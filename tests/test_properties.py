@@ -21,7 +21,7 @@ SETTINGS = settings(max_examples=4, deadline=None)
 @SETTINGS
 @given(st.lists(st.integers(0, 999_999_999), min_size=1, max_size=30))
 def test_one_check_digit_per_prefix(spark, prefixes):
-    rows = [(p, f"{p:09d}{d}") for p in prefixes for d in range(10)]
+    rows = [(p, f"{p:09d}{d}") for p in sorted(set(prefixes)) for d in range(10)]
     df = spark.createDataFrame(rows, "p long, i string")
     counts = df.groupBy("p").agg(F.sum(luhn_valid10("i").cast("int")).alias("n")).collect()
     assert all(r.n == 1 for r in counts)
