@@ -242,23 +242,22 @@ from p where primera_dosis <= DATE '2024-06-30' - 90 and second is null
 """
 
 
-def _first_two_doses(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("persona").agg(
-        F.min(F.when(F.col("dosis") == 1, F.col("fecha"))).alias("d1"),
-        F.min(F.when(F.col("dosis") == 2, F.col("fecha"))).alias("d2"),
-    )
-
-
 def dose_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Days from first to second dose per canonical vaccine of the first dose."""
+    """Days from first to second dose per canonical vaccine of the first dose.
+
+    One aggregation per person gives the earliest dose-1 and dose-2 dates and,
+    as the minimum of (date, canonical name) over dose-1 rows, the vaccine of
+    the earliest dose-1 rows (the smallest name on ties); no join back.
+    """
     src = SourceTables(spark, source_dir)
-    facts = dose_facts(src.dosis_covid)
-    firsts = _first_two_doses(facts).where(F.col("d1").isNotNull() & F.col("d2").isNotNull())
-    # Canonical name of the person's earliest dose-1 rows; smallest on ties.
-    d1_rows = map_vaccine(facts.where(F.col("dosis") == 1), src.homologacion, out="vacuna")
-    d1_rows = d1_rows.join(firsts.select("persona", F.col("d1").alias("fecha")), ["persona", "fecha"], "left_semi")
-    vac = d1_rows.groupBy("persona").agg(F.min("vacuna").alias("vacuna"))
-    per = firsts.join(vac, "persona").withColumn(
+    facts = map_vaccine(dose_facts(src.dosis_covid), src.homologacion, out="vacuna")
+    one = F.col("dosis") == 1
+    per = facts.groupBy("persona").agg(
+        F.min(F.when(one, F.col("fecha"))).alias("d1"),
+        F.min(F.when(F.col("dosis") == 2, F.col("fecha"))).alias("d2"),
+        F.min(F.when(one, F.struct("fecha", "vacuna"))).alias("__first"),
+    ).where(F.col("d1").isNotNull() & F.col("d2").isNotNull())
+    per = per.select("d1", "d2", F.col("__first.vacuna").alias("vacuna")).withColumn(
         "dias", F.when(F.col("d2") >= F.col("d1"), F.datediff("d2", "d1").cast("long")))
     stats = per.groupBy("vacuna").agg(
         _count().alias("personas"),
