@@ -155,6 +155,12 @@ def admin_dimension(facilities: DataFrame) -> DataFrame:
     return first.select(surrogate_id(*codes).alias("id"), *ADMIN_COLUMNS)
 
 
+# Cleaned-dose columns the fact is built from, in tie-break order.
+FACT_SOURCE_COLUMNS = ["id_vac_depu", "tipo_iden", "num_iden", "nombre_vacuna", "lote_vacuna",
+                       "iden_profesional_aplica", "profesional_aplica", "unicodigo", "fecha_aplicacion_final",
+                       "punto_vacunacion"]
+
+
 def fact_row_id(c: str = "id_vac_depu") -> Column:
     """Fact id from the row id alone: the number itself when it is a plain non-negative
     integer, else a negative hash, so ids are distinct between row ids."""
@@ -170,7 +176,10 @@ def dose_fact(cleaned: DataFrame, facilities: DataFrame, calendar_start: dt.date
     facility and geography keys come from the one-row-per-code catalogue
     summary, broadcast after a checked count.
     """
-    one = keep_first_by_key(cleaned, {"__id": F.col("id_vac_depu")}, F.lit(0))
+    # Only the columns the fact uses travel; ties between rows sharing an id
+    # are broken by these columns in this order.
+    used = cleaned.select(*FACT_SOURCE_COLUMNS)
+    one = keep_first_by_key(used, {"__id": F.col("id_vac_depu")}, F.lit(0))
     one = professional_keys(one)
     fac = facility_members(facilities).select(
         F.col("uni_codigo").alias("__code"),

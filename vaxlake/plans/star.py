@@ -169,7 +169,7 @@ where rn = 1
 
 BUILD_DOSE_FACT_SQL = f"""
 with c as (select * from (select *, row_number() over (partition by id_vac_depu
-                                                       order by {D.tiebreak(D.CLEANED_COLUMNS)}) as rn
+                                                       order by {D.tiebreak(star_ops.FACT_SOURCE_COLUMNS)}) as rn
                           from {_CLEAN} x) where rn = 1),
 f as (select uni_codigo, {_sid('uni_codigo')} as establecimiento_id,
              {_sid('prv_codigo', 'can_codigo', 'par_codigo')} as dpa_geografico_id
