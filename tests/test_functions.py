@@ -128,3 +128,16 @@ def test_age_from_imputed_date(spark, sf_small):
         "fecha_nacimiento", "fecha_aplicacion_final", "edad_total_dias").collect()
     assert got and all(r.edad_total_dias == (r.fecha_aplicacion_final - r.fecha_nacimiento).days
                        for r in got if r.fecha_nacimiento is not None)
+
+
+def test_calendar_dimension(spark):
+    from vaxlake.operators.star import date_dimension
+
+    cal = date_dimension(spark)
+    assert cal.count() == 2192
+    assert cal.where("es_fin_de_semana").count() == 626
+    first = cal.where(F.col("id") == 20200101).first()
+    assert (first.dia_semana, first.trimestre, first.semestre) == ("MIÉRCOLES", 1, 1)
+    july = cal.where(F.col("id") == 20210704).first()
+    assert (july.dia_semana, july.es_fin_de_semana, july.semestre) == ("DOMINGO", True, 2)
+    assert cal.select(F.count_distinct("id")).first()[0] == 2192
