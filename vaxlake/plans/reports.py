@@ -288,8 +288,11 @@ def first_dose_cohort_completion(spark: SparkSession, source_dir: str, days: int
     """Per month of first dose: people, those with a second dose within ``days``, and the rate."""
     facts = dose_facts(SourceTables(spark, source_dir).dosis_covid)
     d1 = facts.where(F.col("dosis") == 1).groupBy("persona").agg(F.min("fecha").alias("d1"))
+    # Dose-2 rows shrink to distinct (person, day) before meeting d1, so a
+    # person with very many rows brings at most one row per day to the join.
+    second_days = facts.where(F.col("dosis") == 2).select("persona", "fecha").distinct()
     d2 = (
-        facts.where(F.col("dosis") == 2).join(d1, "persona")
+        second_days.join(d1, "persona")
         .where(F.col("fecha") >= F.col("d1"))
         .groupBy("persona").agg(F.min("fecha").alias("d2"))
     )
