@@ -647,18 +647,19 @@ def registry_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
         calendar_date("fecha_nacimiento").alias("fecha_nacimiento_evento"),
         norm("sexo").alias("sexo_evento"),
     )
-    m = keyed.join(single, "identifier_value")
+    # Dose rows are counted per (ID, birth date, sex) before the join, so an ID
+    # on very many doses reaches the join as a handful of rows.
+    counted = keyed.groupBy("identifier_value", "fecha_nacimiento_evento", "sexo_evento").agg(
+        _count().alias("dosis"))
+    m = counted.join(single, "identifier_value")
     # Both sides must be present for a difference to count.
     differs = (
         F.coalesce(F.col("fecha_nacimiento_evento") != F.col("fecha_nacimiento_registro"), F.lit(False))
         | F.coalesce(F.col("sexo_evento") != F.col("sexo_registro"), F.lit(False))
     )
-    return (
-        m.where(differs)
-        .groupBy("identifier_value", "fecha_nacimiento_evento", "sexo_evento",
-                 "fecha_nacimiento_registro", "sexo_registro")
-        .agg(_count().alias("dosis"))
-    )
+    return m.where(differs).select(
+        "identifier_value", "fecha_nacimiento_evento", "sexo_evento", "fecha_nacimiento_registro",
+        "sexo_registro", "dosis")
 
 
 REGISTRY_MISMATCHES_SQL = f"""
