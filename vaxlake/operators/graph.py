@@ -1,12 +1,14 @@
-"""Connected components of records linked by shared attributes.
-
-Records are linked through a bipartite graph of (node, signature) pairs: a
-signature shared by k nodes contributes k pairs, never k² node-to-node
-edges. Labels are propagated as minima, node -> signature -> node, until no
-label changes; each label converges to the smallest node of its component
-in at most a diameter's number of rounds. Every round's labels are
-checkpointed to the shared folder so the lineage stays short and a lost
-executor recomputes one round, not all of them.
+"""Connected components by randomised contraction.
+
+Each round every node picks, from itself and its neighbours, the node with the
+smallest hash under that round's seed. Edges are then redrawn between the
+picked nodes, and those that have become loops or repeats disappear. In
+expectation a fixed share of the nodes goes in every round, whatever the
+shape of the graph, so a chain of n nodes takes about log n rounds and not n.
+
+Each round's picks and edges are checkpointed to the shared folder: the
+lineage stays short, a lost executor recomputes one round, and joins with a
+hot node get an exchange on both sides, which adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -14,30 +16,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxlake.session import shared_dir
+from vaxlake.session import checkpointed
 
 
-def connected_components(nodes: DataFrame, pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Component label (the smallest node) for every node.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """The smallest node of its component for every node that has an edge.
 
-    ``nodes`` has a column ``node``; ``pairs`` has ``node`` and ``sig``. Nodes
-    without pairs are components of their own. Raises if labels have not
-    settled after ``max_rounds`` rounds rather than return partial groups.
+    ``edges`` has columns ``src`` and ``dst`` of one type, in any direction
+    and with repeats; loops give their node no label. Returns ``node`` and
+    ``label``.
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)  # make sure a checkpoint folder is configured
-    pairs = pairs.select("node", "sig").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        sig_label = pairs.join(labels, "node").groupBy("sig").agg(F.min("label").alias("sig_label"))
-        via_sig = pairs.join(sig_label, "sig").groupBy("node").agg(F.min("sig_label").alias("via"))
-        new = (
-            labels.join(via_sig, "node", "left")
-            .select("node", F.least("label", F.coalesce("via", "label")).alias("label"), F.col("label").alias("__old"))
+    edges = checkpointed(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    picks: list[DataFrame] = []
+    while not edges.isEmpty():
+        def order(node, seed=len(picks)):
+            return F.xxhash64(F.lit(seed), node)
+
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        nearest = both.groupBy("src").agg(F.min_by("dst", order("dst")).alias("other"))
+        pick = checkpointed(nearest.select(
+            F.col("src").alias("node"),
+            F.when(order("other") < order("src"), F.col("other")).otherwise(F.col("src")).alias("label"),
+        ))
+        picks.append(pick)
+        edges = checkpointed(
+            edges.join(pick.select(F.col("node").alias("src"), F.col("label").alias("a")), "src")
+            .join(pick.select(F.col("node").alias("dst"), F.col("label").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct()
         )
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = new.drop("__old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle after {max_rounds} rounds")
+    if not picks:
+        return edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    labels = picks.pop()
+    while picks:
+        later = labels.select(F.col("node").alias("label"), F.col("label").alias("later"))
+        labels = checkpointed(
+            picks.pop().join(later, "label", "left").select("node", F.coalesce("later", "label").alias("label")))
+    smallest = checkpointed(labels.groupBy("label").agg(F.min("node").alias("smallest")))
+    return labels.join(smallest, "label").select("node", F.col("smallest").alias("label"))
+
+
+def connected_components(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Component label (the smallest node) for every node, linked through shared signatures.
+
+    ``nodes`` has a column ``node``; ``pairs`` has ``node`` and ``sig``. Nodes
+    that share no signature are components of their own. A signature shared
+    by k nodes adds k links to the smallest of them, never k² links.
+    """
+    pairs = checkpointed(pairs.select("node", "sig").distinct())
+    first = checkpointed(pairs.groupBy("sig").agg(F.min("node").alias("dst"), F.count("*").alias("n"))
+                         .where("n > 1").drop("n"))
+    labels = component_labels(pairs.join(first, "sig").select(F.col("node").alias("src"), "dst"))
+    return (
+        nodes.select("node").distinct().join(labels, "node", "left")
+        .select("node", F.coalesce("label", "node").alias("label"))
+    )

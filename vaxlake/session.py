@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this library on any cluster size. Shuffle
 # partitions are left to the caller; adaptive execution coalesces small ones
@@ -52,3 +53,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/vaxlake-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut.
+
+    The rows are cached while they are written, as a checkpoint otherwise
+    computes them twice.
+    """
+    shared_dir(df.sparkSession)  # make sure a checkpoint folder is set
+    cached = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
