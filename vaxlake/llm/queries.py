@@ -65,7 +65,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder).select("doc_id", "source", F.size(words(F.col("text"))).alias("n"))
     mixed = mixing.mix(docs, F.col("n")).select("doc_id", "mix.*")
     first = F.get("moments", F.lit(0))
-    return mixed.repartitionByRange(first).sortWithinPartitions(first)
+    # Documents that are never taken have no first time; their ids spread them out.
+    return mixed.repartitionByRange(first, "doc_id").sortWithinPartitions(first, "doc_id")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
