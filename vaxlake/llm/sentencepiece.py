@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,7 +33,7 @@ SPACE = "▁"
 # Pieces never hold a line end, nor a space behind other characters, so that words are encoded alone.
 WORD = re.compile("\n| *[^ \n]+| +")
 # Documents with about this many bytes of text share one table of distinct words.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 # A word's boundaries are the bits of one number. Longer words are merged in Python.
 LATTICE_CHARS = 62
 
@@ -94,17 +95,22 @@ def merge(word: str, ranks: dict[str, int]) -> list[str]:
 
 
 def _piece_ids(pieces: list[str], vocabulary: Vocabulary) -> bytes:
-    found = []
-    for piece in pieces:
-        if (known := vocabulary.ids.get(piece)) is not None:
-            found.append(known)
-        else:
-            found += (vocabulary.bytes[b] for b in piece.encode("utf-8", "replace"))
-    return np.array(found, np.int32).tobytes()
+    """As four bytes each; a character without a piece becomes its bytes."""
+    found = list(map(vocabulary.ids.get, pieces))
+    if None in found:
+        found = [i for piece, known in zip(pieces, found)
+                 for i in ([vocabulary.bytes[b] for b in piece.encode("utf-8", "replace")] if known is None else [known])]
+    return array("i", found).tobytes()
 
 
-def _prepared(text: str | None) -> str:
-    return f" {text}".replace(SPACE, " ") if text else ""
+def split_words(text: str | None) -> list[str]:
+    """The words of a text, with the spaces before them; some may be empty."""
+    if not text:
+        return []
+    text = f" {text}".replace(SPACE, " ")
+    if "  " in text or "\0" in text:
+        return WORD.findall(text)
+    return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")  # the same, but faster
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -166,7 +172,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _blocks(batches, 0):
-            found = list({w for t in block[0].to_pylist() for w in WORD.findall(_prepared(t))})
+            found = list(set().union(*(split_words(t.as_py()) for t in block[0])))
             for at in range(0, len(found), 100_000):
                 part = found[at:at + 100_000]
                 yield pa.RecordBatch.from_arrays([pa.array([number] * len(part), pa.int64()), pa.array(part)],
@@ -183,21 +189,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str
     def assemble(packed: pa.Table, words: pa.Table) -> pa.Table:
         vocabulary = shared.value
         known = {}
-        for word, cuts in zip(words["word"].to_pylist(), words["boundaries"].to_pylist()):
-            at = [i for i in range(len(word) + 1) if cuts >> i & 1]
-            known[word] = _piece_ids([word[a:b] for a, b in zip(at, at[1:])], vocabulary)
+        for batch in words.select(["word", "boundaries"]).to_batches(max_chunksize=10_000):
+            for word, cuts in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                at = [i for i in range(len(word) + 1) if cuts >> i & 1]
+                known[word] = _piece_ids([word[a:b] for a, b in zip(at, at[1:])], vocabulary)
         tables = []
         for rows in packed["rows"]:
             table = pa.ipc.open_stream(rows.as_buffer()).read_all()
-            encoded = []
-            for value in table[column].to_pylist():
-                own = WORD.findall(_prepared(value))
+            encoded, ends = bytearray(), [0]
+            for value in table[column]:
+                own = split_words(value.as_py())
                 for word in own:
                     if word not in known:  # longer than the lattice takes, or without a merge
                         known[word] = _piece_ids(merge(word, vocabulary.ranks), vocabulary)
-                encoded.append(b"".join(map(known.__getitem__, own)))
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+                encoded += b"".join(map(known.__getitem__, own))
+                ends.append(len(encoded) // 4)
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(encoded, np.int32)))
             tables.append(table.append_column(to, ids))
         return pa.concat_tables(tables)
 
