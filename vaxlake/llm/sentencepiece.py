@@ -33,7 +33,7 @@ SPACE = "▁"
 # Pieces never hold a line end, nor a space behind other characters, so that words are encoded alone.
 WORD = re.compile("\n| *[^ \n]+| +")
 # Documents with about this many bytes of text share one table of distinct words.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 # A word's boundaries are the bits of one number. Longer words are merged in Python.
 LATTICE_CHARS = 62
 
