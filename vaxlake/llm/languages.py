@@ -125,7 +125,7 @@ def train(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: s
 def label_words(model: Model, texts: list[str], penalty: float = SWITCH_PENALTY) -> list[np.ndarray]:
     """For each text the number of the best language of each of its words."""
     words = _words(texts)
-    if not len(words.starts):
+    if not len(words.starts) or not model.languages:
         return [np.zeros(0, np.int8) for _ in texts]
     score = np.add.reduceat(model.scores[words.buckets], words.starts, axis=0)
     allowed = model.scripts[words.scripts]
