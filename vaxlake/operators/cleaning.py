@@ -7,6 +7,9 @@ the order the curated table expects.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -24,7 +27,6 @@ from vaxlake.functions import (
     strip_special,
     strip_ws,
 )
-from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.lookups import homologation, KEY, VALUE, apply_lookup
 
 EVENT_DATE = "fecha_aplicacion"
@@ -67,26 +69,15 @@ def impute_sentinel_dates(
 
     ``modes`` is the output of ``group_mode``. Keys are joined with plain
     equality, so a sentinel in a group with a NULL key part, or in a group
-    without real dates, becomes NULL. NULL dates stay NULL. The mode table is
-    bounded by the number of groups; it is broadcast when its counted size
-    allows, otherwise only the sentinel rows are shuffled to meet it.
+    without real dates, becomes NULL. NULL dates stay NULL.
     """
     d = calendar_date(date_col)
     is_sentinel = F.coalesce(d == F.lit(SENTINEL_DATE), F.lit(False))
     m = modes.select(*[F.col(k).alias(f"__m_{k}") for k in keys], F.col("moda").alias("__moda"))
-    m, small = bounded_broadcast(m)
-    cond = None
-    for k in keys:
-        c = F.col(k) == F.col(f"__m_{k}")
-        cond = c if cond is None else cond & c
-    drop = [f"__m_{k}" for k in keys] + ["__moda"]
-    if small:
-        joined = df.join(m, cond & is_sentinel, "left")
-        return joined.withColumn(out, F.when(is_sentinel, F.col("__moda")).otherwise(d)).drop(*drop)
-    sentinel_rows = df.where(is_sentinel).join(m, cond, "left")
-    sentinel_rows = sentinel_rows.withColumn(out, F.col("__moda")).drop(*drop)
-    other_rows = df.where(~is_sentinel).withColumn(out, d)
-    return sentinel_rows.unionByName(other_rows)
+    keyed = [F.col(k) == F.col(f"__m_{k}") for k in keys]
+    joined = df.join(m, reduce(and_, keyed, is_sentinel), "left")
+    return joined.withColumn(out, F.when(is_sentinel, F.col("__moda")).otherwise(d)).drop(
+        "__moda", *(f"__m_{k}" for k in keys))
 
 
 # -- text --------------------------------------------------------------------
@@ -161,9 +152,11 @@ def parse_dates(df: DataFrame, column: str, pattern: str, strict: bool = False)
     pattern; strict mode fails the job on such text (NULL stays NULL).
     """
     c = F.col(column)
+    parsed = F.try_to_date(c, pattern)
     if strict:
-        return df.withColumn(column, F.to_date(c, pattern))
-    return df.withColumn(column, F.try_to_date(c, pattern))
+        wrong = F.raise_error(F.concat(F.lit(f"{column} is no date of the form {pattern}: "), c))
+        parsed = F.when(c.isNotNull() & parsed.isNull(), wrong.cast("date")).otherwise(parsed)
+    return df.withColumn(column, parsed)
 
 
 def add_age(df: DataFrame, born: str = BIRTH_DATE, given: str = EVENT_DATE) -> DataFrame:

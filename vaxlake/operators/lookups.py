@@ -2,8 +2,7 @@
 
 Every lookup here is trimmed, loses repeated rows and is then checked for
 keys with conflicting values, so a join to it **never multiplies input
-rows**. Lookups are small reference tables; they are broadcast after a
-checked row count (see ``joins.bounded_broadcast``).
+rows**. Spark broadcasts lookups by their size in bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxlake.functions.text import norm, strip_ws
-from vaxlake.operators.joins import bounded_broadcast
 
 KEY = "valor_original"
 VALUE = "valor_homologado"
@@ -75,7 +73,6 @@ def apply_lookup(
     lk = unique_by_key(lookup, lookup_key, on_conflict).select(
         F.col(lookup_key).alias(_K), *[F.col(src).alias(f"__v_{out}") for out, src in values.items()]
     )
-    lk, _ = bounded_broadcast(lk)
     how = "inner" if unmatched == "drop" else "left"
     joined = df.withColumn(_K, key_expr).join(lk, _K, how).drop(_K)
     return joined.withColumnsRenamed({f"__v_{out}": out for out in values})
@@ -141,14 +138,14 @@ def enrich_country(df: DataFrame, countries: DataFrame, column: str = "nacionali
     """Country, ISO codes and UN region by common demonym; a demonym naming two
     or more countries stays unmatched."""
     values = {c: c for c in ("pais", "iso_alpha2", "iso_alpha3", "iso_numeric", "region_un")}
-    return apply_lookup(df, trimmed(countries), F.col(column), "gentilicio_comun", values,
+    known = trimmed(countries).select("gentilicio_comun", *values).distinct()
+    return apply_lookup(df, known, F.col(column), "gentilicio_comun", values,
                         on_conflict="unmatched")
 
 
 def flag_in_list(df: DataFrame, values: DataFrame, column: str, out: str, value_col: str = KEY) -> DataFrame:
     """``out`` is true when the normalised ``column`` equals a listed value, else false."""
     lst = values.select(strip_ws(value_col).alias(_K)).distinct().withColumn("__hit", F.lit(True))
-    lst, _ = bounded_broadcast(lst)
     res = df.withColumn(_K, norm(column)).join(lst, _K, "left").drop(_K)
     return res.withColumn(out, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions import dose_number, norm, real_date
-from vaxlake.operators.joins import bounded_broadcast
 
 
 def person_id(c: str = "num_iden") -> Column:
@@ -43,9 +42,9 @@ def with_province(events: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add ``prv_codigo``: the province of the catalogue code equal to the raw ``unicodigo``.
 
     The catalogue summary has one row per code and does not grow with the
-    doses; it is broadcast after a checked count.
+    doses.
     """
-    prov, _ = bounded_broadcast(facility_provinces(facilities))
+    prov = facility_provinces(facilities)
     return (
         events.join(prov, events["unicodigo"] == prov["uni_codigo"], "left")
         .drop("uni_codigo")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions import calendar_date, norm, pad_if_national
-from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.quality import keep_first_by_key
 
 # Registry gender codes and the sex labels used on dose rows.
@@ -77,9 +76,8 @@ def facility_attributes(facilities: DataFrame, attributes=FACILITY_ATTRIBUTES) -
 def enrich_from_facility(events: DataFrame, facilities: DataFrame, attributes=FACILITY_ATTRIBUTES) -> DataFrame:
     """Add facility name, province, canton, parish and coordinates by exact facility code.
 
-    A code whose catalogue rows disagree counts as unmatched. The catalogue
-    summary (one row per code) is broadcast after a checked count.
+    A code whose catalogue rows disagree counts as unmatched.
     """
-    fac, _ = bounded_broadcast(facility_attributes(facilities, attributes))
+    fac = facility_attributes(facilities, attributes)
     joined = events.join(fac, events["unicodigo"] == fac["__code"], "left").drop("__code")
     return joined.withColumnsRenamed({f"__f_{a}": a for a in attributes})

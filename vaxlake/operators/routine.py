@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxlake.functions import age_band, calendar_date, whole_years
-from vaxlake.operators.joins import bounded_broadcast
 
 # Constant tag of rows landed from the routine source.
 ROUTINE_SOURCE_TAG = "HACUE_AMED"
@@ -44,7 +43,7 @@ def routine_join(record: DataFrame, patient: DataFrame, person: DataFrame) -> Da
 def routine_events(record: DataFrame, patient: DataFrame, person: DataFrame, catalogue: DataFrame,
                    source_tag: str = ROUTINE_SOURCE_TAG) -> DataFrame:
     """The routine landing rows: the inner joins, then a left join to the sex catalogue and the source tag."""
-    cat, _ = bounded_broadcast(catalogue.select(F.col("id").alias("__cat_id"), F.col("descripcion").alias("sexo")))
+    cat = catalogue.select(F.col("id").alias("__cat_id"), F.col("descripcion").alias("sexo"))
     joined = routine_join(record, patient, person)
     joined = joined.join(cat, joined["ctsexo_id"] == cat["__cat_id"], "left").drop("__cat_id")
     return joined.withColumn("fuente", F.lit(source_tag)).select(*ROUTINE_COLUMNS)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions import norm, sanitize_id, surrogate_id
-from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.persons import id_as_number
 from vaxlake.operators.quality import keep_first_by_key
 
@@ -32,9 +31,6 @@ FACT_FOREIGN_KEYS = {
     "dpa_geografico_id": "dim_dpa_geografico",
     "tiempo_id": "dim_tiempo",
 }
-# Dimensions whose size does not grow with the doses: their ids may be broadcast
-# (after a counted check) when joined to the fact.
-BOUNDED_DIMENSIONS = {"dim_tiempo", "dim_establecimiento", "dim_dpa_geografico", "dim_dpa_administrativo", "dim_vacuna"}
 STAR_TABLES = ["dim_tiempo", "dim_establecimiento", "dim_dpa_geografico", "dim_persona", "dim_vacuna",
                "dim_profesional", "dim_dpa_administrativo", "fact_vacunacion"]
 
@@ -141,15 +137,16 @@ ADMIN_COLUMNS = ["zona", "codigo_zona", "circuito", "codigo_circuito", "distrito
 
 
 def admin_dimension(facilities: DataFrame) -> DataFrame:
-    """One member per (zone, district, circuit) code combination present in the catalogue.
+    """One member per combination of zone, district and circuit codes, NULL counting as a value.
 
-    Catalogues without administrative columns give an empty dimension; the
-    fact's administrative key is then NULL.
+    Tables without administrative columns give an empty dimension; the fact's
+    administrative key is then NULL.
     """
     cols = {c: (F.col(c) if c in facilities.columns else F.lit(None).cast("string")) for c in ADMIN_COLUMNS}
     codes = ["codigo_zona", "codigo_distrito", "codigo_circuito"]
     members = facilities.select(*[v.alias(k) for k, v in cols.items()])
-    members = members.where(F.coalesce(*[F.col(c) for c in codes]).isNotNull())
+    if not set(codes) & set(facilities.columns):
+        members = members.limit(0)
     first = keep_first_by_key(members, {f"__{c}": F.col(c) for c in codes}, _nulls_first("zona", "distrito",
                                                                                           "circuito"))
     return first.select(surrogate_id(*codes).alias("id"), *ADMIN_COLUMNS)
@@ -174,7 +171,7 @@ def dose_fact(cleaned: DataFrame, facilities: DataFrame, calendar_start: dt.date
 
     Person, vaccine and vaccinator keys are computed from natural keys; the
     facility and geography keys come from the one-row-per-code catalogue
-    summary, broadcast after a checked count.
+    summary.
     """
     # Only the columns the fact uses travel; ties between rows sharing an id
     # are broken by these columns in this order.
@@ -185,7 +182,6 @@ def dose_fact(cleaned: DataFrame, facilities: DataFrame, calendar_start: dt.date
         F.col("uni_codigo").alias("__code"),
         surrogate_id("uni_codigo").alias("establecimiento_id"),
         surrogate_id(*GEO_KEY).alias("dpa_geografico_id"))
-    fac, _ = bounded_broadcast(fac)
     j = one.join(fac, one["unicodigo"] == fac["__code"], "left")
     day = F.col("fecha_aplicacion_final")
     in_calendar = (day >= F.lit(calendar_start)) & (day <= F.lit(calendar_end))
@@ -221,16 +217,14 @@ def star_table_stats(tables: dict[str, DataFrame]) -> DataFrame:
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL foreign key equals no id of its dimension, per key.
 
-    The ids of bounded dimensions (calendar, facilities, geography, vaccines)
-    are broadcast when their counted size allows; the person and vaccinator
-    dimensions grow with the data and are shuffle-joined without a count.
+    Spark broadcasts the ids of small dimensions (calendar, facilities,
+    geography); the person and vaccinator dimensions grow with the data and are
+    shuffled.
     """
     fact = tables["fact_vacunacion"]
     out = None
     for fk, dim in FACT_FOREIGN_KEYS.items():
         ids = tables[dim].select(F.col("id").alias("__dim_id")).where(F.col("__dim_id").isNotNull()).distinct()
-        if dim in BOUNDED_DIMENSIONS:
-            ids, _ = bounded_broadcast(ids)
         orphans = fact.select(fk).where(F.col(fk).isNotNull()).join(ids, F.col(fk) == F.col("__dim_id"), "left_anti")
         part = orphans.agg(F.count(F.lit(1)).cast("long").alias("violaciones")).select(
             F.lit("fact_vacunacion").alias("tabla"), F.lit(f"fk_{fk}").alias("regla"), "violaciones")

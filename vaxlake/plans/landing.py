@@ -188,13 +188,12 @@ def full_run(spark: SparkSession, source_dir: str, lake: Lake, since: str = "180
     modes_path = lake.scratch_path("modes")
     group_mode(landed).write.mode("errorifexists").parquet(modes_path)
     cleaned = clean_events(landed, src.homologacion, modes=spark.read.parquet(modes_path))
+    if profile:  # before the curated table changes, so that a failure here leaves it as it was
+        write_profiles(profile_subject_groups(cleaned, run_date or dt.date.today()), f"{lake.root}/profiles")
     lake.append_new_keys(CURATED_TABLE, cleaned, CURATED_KEY, null_safe=True)
     # The committed batch no longer depends on the mode table.
     lake.drop_scratch(modes_path)
-    curated = lake.read(CURATED_TABLE)
-    if profile:
-        write_profiles(profile_subject_groups(curated, run_date or dt.date.today()), f"{lake.root}/profiles")
-    return curated
+    return lake.read(CURATED_TABLE)
 
 
 def vaccination_full_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,6 @@ from vaxlake.functions import (
 )
 from vaxlake.functions.dates import SENTINEL_DATE
 from vaxlake.operators.graph import connected_components
-from vaxlake.operators.joins import bounded_broadcast
 from vaxlake.operators.lookups import homologation, map_vaccine
 from vaxlake.operators.quality import keep_first_by_key
 from vaxlake.operators.registry import registry_sex
@@ -452,20 +451,24 @@ select {D.EVENT_COLUMNS} from (
 
 # -- facilities and provinces -----------------------------------------------------------
 
+def pad_code(column: str):
+    """A facility code with the leading zeros that six digits need; longer codes stay whole."""
+    return F.lpad(column, F.greatest(F.length(column), F.lit(6)), "0")
+
+
 def unknown_facility_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dose facility codes missing from the catalogue, and whether lost leading zeros explain them."""
     src = SourceTables(spark, source_dir)
     codes = src.establecimiento.select(F.col("uni_codigo").alias("__code")).distinct()
-    codes, _ = bounded_broadcast(codes)
     used = src.dosis_covid.where(F.col("unicodigo").isNotNull()).groupBy("unicodigo").agg(_count().alias("dosis"))
     unknown = used.join(codes, used["unicodigo"] == codes["__code"], "left_anti")
-    padded = unknown.join(codes, F.lpad("unicodigo", 6, "0") == codes["__code"], "left")
+    padded = unknown.join(codes, pad_code("unicodigo") == codes["__code"], "left")
     return padded.select("unicodigo", "dosis", F.col("__code").isNotNull().alias("sin_ceros"))
 
 
 UNKNOWN_FACILITY_CODES_SQL = """
 select unicodigo, count(*) as dosis,
-       lpad(unicodigo, 6, '0') in (select uni_codigo from establecimiento) as sin_ceros
+       lpad(unicodigo, greatest(length(unicodigo), 6)::int, '0') in (select uni_codigo from establecimiento) as sin_ceros
 from dosis_covid
 where unicodigo is not null and unicodigo not in (select uni_codigo from establecimiento)
 group by unicodigo
@@ -525,7 +528,7 @@ from d
 """
 
 
-def approx_distinct_persons_by_province(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_persons_by_province(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact doses and approximate (HyperLogLog++) distinct people per facility province."""
     src = SourceTables(spark, source_dir)
     ev = with_province(src.dosis_covid, src.establecimiento)
@@ -591,7 +594,7 @@ def unmapped_lookup_values(spark: SparkSession, source_dir: str) -> DataFrame:
         k = homologation(src.homologacion, catalogo).select(F.lit(catalogo).alias("catalogo"),
                                                             F.col("valor_original").alias("valor"))
         keys = k if keys is None else keys.unionByName(k)
-    keys, _ = bounded_broadcast(keys.distinct())
+    keys = keys.distinct()
     return counts.join(keys, ["catalogo", "valor"], "left_anti")
 
 

@@ -43,8 +43,8 @@ def build_geography_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_admin_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The administrative-zone dimension of the catalogue."""
-    return star_ops.admin_dimension(SourceTables(spark, source_dir).establecimiento)
+    """The administrative-zone dimension: zones, districts and circuits of the health areas."""
+    return star_ops.admin_dimension(SourceTables(spark, source_dir).establecimiento_dpa)
 
 
 def build_dose_fact(spark: SparkSession, source_dir: str) -> DataFrame:
