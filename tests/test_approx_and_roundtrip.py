@@ -100,7 +100,7 @@ def test_admin_dimension_from_made_up_catalogue(spark):
         "codigo_distrito string")
     dim = admin_dimension(fac).collect()
     assert len(dim) == 3  # NULL codes are a combination too
-    assert len({r.id for r in dim}) == 2
+    assert len({r.id for r in dim}) == 3
     empty = admin_dimension(SourceTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
                             .establecimiento)
     assert empty.count() == 0 and empty.columns[0] == "id"
