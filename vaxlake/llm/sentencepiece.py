@@ -22,7 +22,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -227,9 +226,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         known = {i: piece.encode() for piece, i in shared.value.ids.items()}
         known |= {i: bytes([b]) for b, i in enumerate(shared.value.bytes)}
         for arrays in batches:
-            flat, ends = pc.list_flatten(arrays).to_pylist(), np.cumsum([0, *pc.fill_null(pc.list_value_length(arrays), 0).to_pylist()])
             yield pa.array([
-                b"".join(known.get(i, b"") for i in flat[a:b]).decode("utf-8", "replace")[1:] if valid else None
-                for a, b, valid in zip(ends, ends[1:], arrays.is_valid().to_pylist())], pa.string())
+                b"".join(known.get(i, b"") for i in x.as_py()).decode("utf-8", "replace")[1:] if x.is_valid else None
+                for x in arrays], pa.string())
 
     return of(ids)
