@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaxlake.session import new_run_dir
-from vaxlake.sources.files import compact_parquet
+from vaxlake.sources.files import compact_parquet, read_lookup_csv
 from vaxlake.sources.lake import Lake, compact_table, reload_table
 
 
@@ -75,3 +75,41 @@ def test_compact_table_keeps_rows(spark):
     after = compact_table(lake, "t", 1)
     assert sorted(after.collect(), key=str) == before
     assert len(lake._batches("t")) == 1
+
+
+def test_replace_stopped_at_any_step_leaves_whole_rows(spark, monkeypatch):
+    lake = _lake(spark)
+    lake.append("t", spark.createDataFrame([(1,), (2,)], "k int"))
+
+    def stop(staged, target):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(lake, "_rename", stop)
+        with pytest.raises(KeyboardInterrupt):
+            lake.replace("t", spark.createDataFrame([(7,)], "k int"))
+    assert sorted(r.k for r in lake.read("t").collect()) == [1, 2]
+    assert not lake.create_if_absent("t", "k int")
+    old = lake.read("t")
+    lake.replace("t", old.select((F.col("k") + 1).alias("k")))
+    assert sorted(r.k for r in lake.read("t").collect()) == [2, 3]
+    assert sorted(r.k for r in old.collect()) == [1, 2]  # a reader that started before
+
+
+def test_compaction_keeps_the_last_named_batch(spark):
+    lake = _lake(spark)
+    lake.create_if_absent("t", "k int")
+    for epoch in ("e1", "e2"):
+        assert lake.append("t", spark.createDataFrame([(3,), (1,)], "k int"), batch_id=epoch)
+    compact_table(lake, "t", 1, cluster_by="k")
+    assert not lake.append("t", spark.createDataFrame([(3,), (1,)], "k int"), batch_id="e2")
+    assert lake.append("t", spark.createDataFrame([(5,)], "k int"), batch_id="e3")
+    assert sorted(r.k for r in lake.read("t").collect()) == [1, 1, 3, 3, 5]
+
+
+def test_lookup_csv_keeps_empty_keys(spark):
+    path = f"{new_run_dir(spark, 'test-csv')}/t"
+    lines = ["clave,valor", ",SIN DATO", '"",SIN DATO', "NA,", '007," x "', "\\N,NULO", "008"]
+    spark.createDataFrame([(x,) for x in lines], "line string").coalesce(1).write.text(path)
+    rows = {tuple(r) for r in read_lookup_csv(spark, path, ["clave", "valor"]).collect()}
+    assert rows == {("", "SIN DATO"), ("NA", None), ("007", "x"), (None, "NULO"), ("008", None)}

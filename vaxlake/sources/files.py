@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaxlake.functions import strip_ws
 
+# Marker for NULL in CSV files, distinct from the quoted empty string.
+CSV_NULL = "\\N"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -47,21 +51,21 @@ def read_lookup_csv(spark: SparkSession, path: str, columns: list[str], sep: str
     """Read a lookup CSV as all-string ``columns``, trimmed, with repeated rows removed.
 
     No type inference: codes such as ``004`` keep their zeros and ``NA`` is a
-    value. Missing trailing fields read as NULL; extra trailing fields (a
-    line ending in the separator) are ignored.
+    value. An empty first field, the lookup's key, is the empty text, quoted or
+    not; other fields that are empty without quotes or missing read as NULL,
+    and so does ``\\N`` anywhere. Extra trailing fields (a line ending in the
+    separator) are ignored.
     """
     schema = ", ".join(f"`{c}` string" for c in columns) + ", `__extra` string"
     df = (
         spark.read.schema(schema).option("sep", sep).option("header", header)
-        .option("mode", "PERMISSIVE").option("nullValue", None)
+        .option("mode", "PERMISSIVE").option("nullValue", "\0")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.select(*[strip_ws(c).alias(c) for c in columns]).distinct()
-
-
-# Marker for NULL in CSV output, distinct from the quoted empty string.
-CSV_NULL = "\\N"
+    texts = {c: strip_ws(c) for c in columns}
+    texts[columns[0]] = F.coalesce(texts[columns[0]], F.lit(""))
+    return df.select(*[F.nullif(text, F.lit(CSV_NULL)).alias(c) for c, text in texts.items()]).distinct()
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

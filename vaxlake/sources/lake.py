@@ -2,15 +2,17 @@
 
 Layout of a table ``<root>/<name>``::
 
-    <root>/<name>/b-<batch id>/part-*.parquet   committed batches
-    <root>/_staging/<batch id>/                 batches being written
-
-A batch is written in full under ``_staging`` and then renamed into the table
-folder in one file-system rename, so readers and later runs see either the
-whole batch or none of it. A stopped run leaves only an ignored staging
-folder. Directory renames are atomic on HDFS and local file systems; on
-object stores use a file system with atomic rename. One writer per table
-is assumed: plain Parquet has no transactions.
+    <root>/<name>/v000001/b-<batch id>/part-*.parquet   batches of a version
+    <root>/_staging/<batch id>/                         what is being written
+
+Readers take the highest version. A batch is written in full under
+``_staging`` and then renamed into that version, and new contents of a whole
+table are renamed into the table folder as the next version. Either way one
+rename commits, so a stop at any point leaves the old rows or the new ones,
+whole. Earlier versions stay for readers that still use them; delete them as
+your retention rules say. Directory renames are atomic on HDFS and local file
+systems; on object stores use a file system with atomic rename. One writer per
+table is assumed: plain Parquet has no transactions.
 """
 
 from __future__ import annotations
@@ -40,14 +42,28 @@ class Lake:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._Path(self.path(name)))
 
-    def _batches(self, name: str) -> list[str]:
-        p = self._Path(self.path(name))
+    def _folders(self, path: str, prefix: str) -> list[str]:
+        p = self._Path(path)
         if not self._fs.exists(p):
             return []
-        return sorted(
-            s.getPath().toString() for s in self._fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith("b-")
-        )
+        names = (s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
+        return sorted(n for n in names if n.startswith(prefix))
+
+    def _version(self, name: str) -> int:
+        """Number of the table's current version; 0 when it has none."""
+        return max((int(v[1:]) for v in self._folders(self.path(name), "v")), default=0)
+
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/v{version:06d}"
+
+    def _batches(self, name: str) -> list[str]:
+        current = self._version_path(name, self._version(name))
+        return [f"{current}/{b}" for b in self._folders(current, "b-")]
+
+    def last_batch_id(self, name: str) -> str | None:
+        """The highest batch id; ids given to ``append`` come after generated ones."""
+        batches = self._batches(name)
+        return batches[-1].rsplit("/b-", 1)[1] if batches else None
 
     def scratch_path(self, purpose: str) -> str:
         """A new folder path for intermediate data of one run, hidden from readers."""
@@ -74,23 +90,25 @@ class Lake:
     # -- writing -----------------------------------------------------------
     def has_batch(self, name: str, batch_id: str) -> bool:
         """True when a batch with this id has been committed to the table."""
-        return self._fs.exists(self._Path(f"{self.path(name)}/b-{batch_id}"))
-
-    def _commit(self, name: str, df: DataFrame, max_records_per_file: int | None = None,
-                batch_id: str | None = None) -> str:
-        batch = batch_id or uuid.uuid4().hex
-        staging = f"{self.root}/_staging/{batch}-{uuid.uuid4().hex[:8]}"
-        w = df.write.mode("errorifexists")
-        if max_records_per_file:
-            w = w.option("maxRecordsPerFile", max_records_per_file)
-        w.parquet(staging)
-        table = self._Path(self.path(name))
-        if not self._fs.exists(table):
-            self._fs.mkdirs(table)
-        target = self._Path(f"{self.path(name)}/b-{batch}")
-        if not self._fs.rename(self._Path(staging), target):
-            raise OSError(f"could not commit batch {batch} of {name}")
-        return target.toString()
+        return self._fs.exists(self._Path(f"{self._version_path(name, self._version(name))}/b-{batch_id}"))
+
+    def _rename(self, staged: str, target: str) -> None:
+        place = self._Path(target)
+        self._fs.mkdirs(place.getParent())
+        # A rename onto an existing folder would move the staged one inside it.
+        if self._fs.exists(place) or not self._fs.rename(self._Path(staged), place):
+            raise OSError(f"could not commit {target}")
+
+    def _commit(self, name: str, df: DataFrame, batch_id: str | None = None) -> str:
+        version = self._version(name)
+        if not version:
+            return self.replace(name, df, batch_id=batch_id)
+        batch = batch_id or _generated_id()
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(staging)
+        target = f"{self._version_path(name, version)}/b-{batch}"
+        self._rename(staging, target)
+        return target
 
     def create_if_absent(self, name: str, schema: StructType | str) -> bool:
         """Create an empty table with ``schema`` unless it exists; True when created."""
@@ -128,11 +146,12 @@ class Lake:
         skips the rest of the table. ``cluster_by`` sorts each written file by
         that column, which keeps such skipping effective.
         """
+        def clustered(rows: DataFrame) -> DataFrame:
+            return rows if cluster_by is None else rows.sortWithinPartitions(cluster_by)
+
         batch = lowercase_columns(batch)
-        if cluster_by is not None:
-            batch = batch.sortWithinPartitions(cluster_by)
         if not self._batches(name):
-            committed = self._commit(name, batch)
+            committed = self._commit(name, clustered(batch))
             return self.spark.read.schema(batch.schema).parquet(committed)
         target = self.read(name)
         if target_filter is not None:
@@ -140,42 +159,41 @@ class Lake:
         new_rows = new_rows_by_key(batch.select(*target.columns), target, keys, null_safe)
         # The rows are written to staging before the batch becomes visible, so
         # the anti-join never sees its own output; return what was committed.
-        committed = self._commit(name, new_rows)
+        committed = self._commit(name, clustered(new_rows))
         return self.spark.read.schema(target.schema).parquet(committed)
 
-    def replace(self, name: str, df: DataFrame, max_records_per_file: int | None = None) -> None:
-        """Replace a table's contents whole: write aside, then swap folders.
+    def replace(self, name: str, df: DataFrame, batch_id: str | None = None) -> str:
+        """Replace a table's contents whole, as one batch; returns the batch's path.
 
-        The new contents are fully written before the old folder is moved away,
-        so a failure while writing leaves the old table untouched.
+        ``df`` may read the table itself: the version that it reads stays.
         """
-        batch = uuid.uuid4().hex
-        staging_root = f"{self.root}/_staging/{batch}"
-        w = df.write.mode("errorifexists")
-        if max_records_per_file:
-            w = w.option("maxRecordsPerFile", max_records_per_file)
-        w.parquet(f"{staging_root}/b-{batch}")
-        table = self._Path(self.path(name))
-        trash = self._Path(f"{self.root}/_trash/{batch}")
-        if self._fs.exists(table):
-            self._fs.mkdirs(trash.getParent())
-            if not self._fs.rename(table, trash):
-                raise OSError(f"could not move old contents of {name} aside")
-        if not self._fs.rename(self._Path(staging_root), table):
-            self._fs.rename(trash, table)
-            raise OSError(f"could not install new contents of {name}")
-        if self._fs.exists(trash):
-            self._fs.delete(trash, True)
-
-
-def compact_table(lake: Lake, name: str, num_files: int) -> DataFrame:
+        batch = batch_id or _generated_id()
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{staging}/b-{batch}")
+        target = self._version_path(name, self._version(name) + 1)
+        self._rename(staging, target)
+        return f"{target}/b-{batch}"
+
+
+def _generated_id() -> str:
+    return f"0-{uuid.uuid4().hex}"
+
+
+def compact_table(lake: Lake, name: str, num_files: int, cluster_by: str | None = None) -> DataFrame:
     """Rewrite a table's committed batches as ``num_files`` files, all or nothing.
 
     Appends (one folder per batch, one per micro-batch for streams) leave many
-    small folders; compacting keeps listing and scan planning cheap.
+    small folders; compacting keeps listing and scan planning cheap. The new
+    batch keeps the highest batch id, so the last micro-batch of a stream, the
+    only one that can be replayed, is still known to have landed. ``cluster_by``
+    sorts the rows by a column, so that scans that filter on it skip files.
     """
     rows = lake.read(name)
-    lake.replace(name, rows.repartition(num_files))
+    if cluster_by is None:
+        rows = rows.repartition(num_files)
+    else:
+        rows = rows.repartitionByRange(num_files, cluster_by).sortWithinPartitions(cluster_by)
+    lake.replace(name, rows, batch_id=lake.last_batch_id(name))
     return lake.read(name)
 
 
