@@ -35,11 +35,16 @@ def range_bounds(df: DataFrame, order_col: str, buckets: int) -> list:
 
 
 def bucket_of(col: Column, bounds: list) -> Column:
-    """Index of the range holding ``col``: the number of cut points below it."""
+    """Index of the range holding ``col``: the number of cut points below it.
+
+    A binary search, whose steps are the powers of two up to the number of cut points.
+    """
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b < col))
+    cuts = F.array(*[F.lit(b) for b in bounds])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda below, step: F.when(
+        F.get(cuts, below + step - 1) < col, below + step).otherwise(below))
 
 
 def _bucketed(df: DataFrame, order_col: str, buckets: int | None, bounds_from: DataFrame | None = None) -> DataFrame:
