@@ -72,3 +72,15 @@ def test_replayed_epoch_lands_once(spark):
         doses.daily_micro_batch(daily, batch, min(epoch, 1))
     both = first.unionByName(second)
     assert sorted(doses.daily_result(daily).collect(), key=str) == sorted(daily_doses(both).collect(), key=str)
+
+
+def test_month_ranges_reach_the_scan(spark):
+    """Only touched months are read, also when a late row lies years before the others."""
+    months = [dt.date(2021, 12, 1), dt.date(2022, 1, 1), dt.date(2019, 5, 1), None]
+    path = f"{new_run_dir(spark, 'months')}/t"
+    days = [dt.date(2019, 4, 30), dt.date(2019, 5, 1), dt.date(2021, 11, 30), dt.date(2022, 1, 31), dt.date(2022, 2, 1), None]
+    spark.createDataFrame([(d,) for d in days], "fecha date").write.parquet(path)
+    found = spark.read.parquet(path).where(doses.in_months("fecha", months))
+    assert {r.fecha for r in found.collect()} == {days[1], days[3], None}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "And(GreaterThanOrEqual(fecha,2019-05-01),LessThan(fecha,2019-06-01))" in plan[plan.index("PushedFilters"):]

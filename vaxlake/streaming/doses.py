@@ -11,7 +11,11 @@ arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,24 +56,36 @@ def land_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int, table: str = L
     try:
         new = one
         if lake.exists(table):
-            target = lake.read(table, LANDED_EVENTS).where(_dates_like(one, "fecha_aplicacion"))
+            target = lake.read(table, LANDED_EVENTS).where(in_months("fecha_aplicacion", touched_months(one, "fecha_aplicacion")))
             new = new_rows_by_key(one, target, LANDING_KEY, null_safe=True)
         lake.append(table, new.sortWithinPartitions("fecha_aplicacion"), batch_id=_epoch(epoch_id))
     finally:
         one.unpersist()
 
 
-def _dates_like(batch: DataFrame, column: str):
-    """A filter keeping the stored rows whose date could equal one of the batch's dates.
+def touched_months(batch: DataFrame, column: str) -> list[dt.date | None]:
+    """First days of the calendar months in ``column``, and None if it has NULL dates."""
+    return [r[0] for r in batch.select(F.trunc(column, "month")).distinct().collect()]
+
+
+def in_months(column: str, months: list[dt.date | None]) -> Column:
+    """Whether a date lies in one of ``months``, as ranges that scans can skip files by.
 
-    The date is part of the key, so only stored rows between the batch's
-    earliest and latest date (and NULL dates, when the batch has any) can
-    match; files sorted by date let the scan skip the rest.
+    Months in a row make one range, so a late row adds a range of its own and
+    doesn't widen the others.
     """
-    lo, hi, nulls = batch.agg(F.min(column), F.max(column), F.max(F.col(column).isNull().cast("int"))).first()
-    c = F.col(column)
-    cond = c.between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
-    return cond | c.isNull() if nulls else cond
+    c, known = F.col(column), sorted(m for m in months if m is not None)
+    ranges: list[list[dt.date]] = []
+    for first in known:
+        after = (first.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1][1] = after
+        else:
+            ranges.append([first, after])
+    found = [(c >= F.lit(since)) & (c < F.lit(until)) for since, until in ranges]
+    if len(known) < len(months):
+        found.append(c.isNull())
+    return reduce(or_, found, F.lit(False))
 
 
 def start_landing(spark: SparkSession, folder: str, lake: Lake, checkpoint: str,
@@ -93,9 +109,8 @@ def daily_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
 
 
 def _fold_daily(lake: Lake, rows: DataFrame, e: str) -> None:
-    _fold_state(lake, rows, e)
-    # The months this micro-batch touched: one entry per calendar month present.
-    months = [r[0] for r in rows.select(F.trunc("fecha", "month")).distinct().collect()]
+    months = touched_months(rows, "fecha")
+    _fold_state(lake, rows, months, e)
     if months:
         refresh_months(lake, months)
 
@@ -106,20 +121,19 @@ def refresh_months(lake: Lake, months: list) -> None:
     The result table is partitioned by month; each touched month is written
     as one file (a month holds at most days x facilities rows).
     """
-    in_months = F.trunc("fecha", "month").isin(months)
-    totals = _totals(lake, in_months).withColumn("mes", F.trunc("fecha", "month"))
+    totals = _totals(lake, in_months("fecha", months)).withColumn("mes", F.trunc("fecha", "month"))
     (totals.repartition("mes").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(lake.path(DAILY_RESULT)))
 
 
-def _fold_state(lake: Lake, rows: DataFrame, e: str) -> None:
+def _fold_state(lake: Lake, rows: DataFrame, months: list, e: str) -> None:
     counts = rows.groupBy("unicodigo", "fecha").agg(F.count(F.lit(1)).alias("dosis"))
     lake.append(DAILY_COUNTS, counts.sortWithinPartitions("fecha"), batch_id=e)
     if lake.has_batch(DAILY_PERSONS, e):
         return
     persons = rows.where(F.col("persona").isNotNull()).distinct()
     if lake.exists(DAILY_PERSONS):
-        seen = lake.read(DAILY_PERSONS).where(_dates_like(rows, "fecha"))
+        seen = lake.read(DAILY_PERSONS).where(in_months("fecha", months))
         persons = new_rows_by_key(persons, seen, ["unicodigo", "fecha", "persona"], True)
     lake.append(DAILY_PERSONS, persons.sortWithinPartitions("fecha"), batch_id=e)
 
