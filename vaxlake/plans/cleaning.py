@@ -24,8 +24,8 @@ def write_mode_table(modes: DataFrame, path: str, single_file: bool = False) ->
 
 
 def cleaned_doses(spark: SparkSession, source_dir: str, run_dir: str | None = None,
-                  mode_csv: bool = True) -> DataFrame:
-    """The cleaned dose rows of every source dose.
+                  mode_csv: bool = True, lookups: DataFrame | None = None) -> DataFrame:
+    """The cleaned dose rows of every source dose, by default with the source's own lookups.
 
     The mode table is materialised once in the run folder (as Parquet for the
     join and, with ``mode_csv``, as the CSV deliverable) so the aggregation is
@@ -38,7 +38,7 @@ def cleaned_doses(spark: SparkSession, source_dir: str, run_dir: str | None = No
     modes = spark.read.parquet(f"{run_dir}/modes")
     if mode_csv:
         write_mode_table(modes, f"{run_dir}/modes_csv")
-    return clean_events(events, src.homologacion, modes=modes)
+    return clean_events(events, src.homologacion if lookups is None else lookups, modes=modes)
 
 
 def clean_covid_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -70,6 +70,8 @@ ETHNICITY_STANDARD = _schema(
 COUNTRIES = _schema(
     "pais, iso_alpha2, iso_alpha3, iso_numeric, gentilicio_oficial, gentilicio_comun, region_un"
 )
+FACILITY_AREAS = _schema("uni_codigo, zona, codigo_zona, distrito, codigo_distrito, circuito, codigo_circuito")
+DOSE_PEOPLES = _schema("id_vac_depu, pueblo")
 
 SOURCE_SCHEMAS = {
     "dosis_covid": COVID_EVENTS,
@@ -83,6 +85,8 @@ SOURCE_SCHEMAS = {
     "vacuna_estandar": VACCINE_STANDARD,
     "etnia_estandar": ETHNICITY_STANDARD,
     "pais_iso": COUNTRIES,
+    "establecimiento_dpa": FACILITY_AREAS,
+    "dosis_pueblo": DOSE_PEOPLES,
 }
 
 # Landed COVID events: the source columns with both dates as calendar dates.
