@@ -28,3 +28,20 @@ def test_star_and_snapshot(spark, sf_small):
     assert main(["snapshot", "--sources", sf_small, "--out", f"{out}/snap", "--batch-rows", "300"]) == 0
     assert spark.read.parquet(f"{out}/snap").count() == spark.read.parquet(
         os.path.join(sf_small, "dosis_covid.parquet")).count()
+
+
+def test_routine_lookups_and_reload(spark, sf_small):
+    out = new_run_dir(spark, "test-cli-routine")
+    lake = Lake(spark, f"{out}/lake")
+    window = ["--lake", f"{out}/lake", "--since", "2021-01-01", "--until", "2021-12-31"]
+    assert main(["routine", "--sources", sf_small, *window]) == 0
+    assert lake.read("db_vacunacion_rutinario").count() > 0
+    # One made-up mapping: only doses with this ethnicity stay.
+    spark.createDataFrame([("catalogo,valor_original,valor_homologado",), ("etnia,MESTIZO,PRUEBA",)], "x string") \
+        .coalesce(1).write.text(f"{out}/lookups")
+    assert main(["full-run", "--sources", sf_small, "--lookups", f"{out}/lookups", *window]) == 0
+    curated = lake.read("db_vacunacion")
+    assert {r.etnia for r in curated.select("etnia").distinct().collect()} <= {"PRUEBA"}
+    spark.range(3).write.parquet(f"{out}/in")
+    assert main(["reload", "--lake", f"{out}/lake", "--table", "db_vacunacion", "--folder", f"{out}/in"]) == 0
+    assert lake.read("db_vacunacion").count() == 3

@@ -6,11 +6,13 @@ set and serves the dose table from Parquet in place of the source query.
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
+from vaxlake.plans.landing import full_run
 from vaxlake.session import new_run_dir
 from vaxlake.sources import jdbc
-from vaxlake.sources.lake import filter_window
+from vaxlake.sources.lake import Lake, filter_window
+from vaxlake.sources.tables import SourceTables
 
 
 class RecordingReader:
@@ -64,8 +66,24 @@ def test_table_scan_and_snapshot(spark, sf_small, monkeypatch):
     whole = jdbc.jdbc_table_scan(spark, "jdbc:example://db", "VACUNAS")
     assert whole.count() == frame.count() and "partitionColumn" not in readers[0].options
     path = f"{new_run_dir(spark, 'test-jdbc')}/snap"
-    jdbc.jdbc_snapshot(spark, "jdbc:example://db", "VACUNAS", path, "ID_VAC_DEPU", batch_rows=400,
-                       lower_bound=0, upper_bound=10**11)
-    back = spark.read.parquet(path)
-    assert back.count() == frame.count()
-    assert back.agg(F.max("iter_num")).first()[0] == -(-frame.count() // 400)
+    with pytest.raises(ValueError, match="ID_VAC_DEPU is string"):
+        jdbc.jdbc_snapshot(spark, "jdbc:example://db", "VACUNAS", path, "ID_VAC_DEPU", lower_bound=0, upper_bound=9)
+    jdbc.jdbc_snapshot(spark, "jdbc:example://db", "VACUNAS", path, "FECHA_APLICACION", batch_rows=400,
+                       lower_bound="2021-01-01", upper_bound="2024-12-31")
+    back = spark.read.parquet(path).orderBy("rnum").select("rnum", "iter_num", "fecha_aplicacion").collect()
+    assert [r.rnum for r in back] == list(range(1, frame.count() + 1))
+    assert [r.iter_num for r in back] == [i // 400 + 1 for i in range(len(back))]
+    dates = [r.fecha_aplicacion for r in back]
+    known = [d for d in dates if d is not None]
+    assert dates == [None] * (len(dates) - len(known)) + sorted(known)
+
+
+def test_full_run_from_a_database(spark, sf_small, monkeypatch):
+    tables = SourceTables(spark, sf_small)
+    monkeypatch.setattr(jdbc, "_reader", lambda spark_, url, table, options, fetchsize: RecordingReader(
+        getattr(tables, table).withColumnsRenamed({c: c.upper() for c in getattr(tables, table).columns})))
+    run = new_run_dir(spark, "test-jdbc-run")
+    found = [full_run(spark, source, Lake(spark, f"{run}/{i}"), "2021-06-01", "2021-12-31")
+             for i, source in enumerate((sf_small, jdbc.JdbcTables(spark, "jdbc:example://db")))]
+    assert found[0].count() > 0
+    assert sorted(found[0].collect(), key=str) == sorted(found[1].collect(), key=str)

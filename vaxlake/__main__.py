@@ -1,6 +1,8 @@
 """Command line for scheduled runs: ``python -m vaxlake ...`` or, on a cluster, ``spark-submit``.
 
     spark-submit --py-files vaxlake.zip vaxlake/__main__.py full-run --sources /data/src --lake /data/lake --since 2021-01-01 --until 2021-12-31
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py routine --sources jdbc:oracle:thin:@//db/app --lake /data/lake --since 2021-01-01 --until 2021-12-31
+    spark-submit --py-files vaxlake.zip vaxlake/__main__.py reload --lake /data/lake --table lk_vacunacion_covid --folder /data/snap
     spark-submit --py-files vaxlake.zip vaxlake/__main__.py star --sources /data/src --lake /data/star
     spark-submit --py-files vaxlake.zip vaxlake/__main__.py snapshot --sources /data/src --out /data/snap --batch-rows 500000
     spark-submit --py-files vaxlake.zip vaxlake/__main__.py compact --lake /data/lake --table lk_vacunacion_covid --files 64
@@ -20,20 +22,36 @@ from pyspark.sql import functions as F
 from vaxlake.operators.star import star_integrity
 from vaxlake.plans import landing, star
 from vaxlake.session import configure, new_run_dir
-from vaxlake.sources.lake import Lake, compact_table
+from vaxlake.sources.files import read_lookup_csv
+from vaxlake.sources.jdbc import JdbcTables
+from vaxlake.sources.lake import Lake, compact_table, reload_table
+from vaxlake.sources.schemas import HOMOLOGATION
 from vaxlake.sources.tables import SourceTables
 
+SOURCES = "folder of source tables (<name>.parquet), or the jdbc: address of a database that has them"
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="vaxlake", description="Scheduled immunisation-data runs on Spark.")
     sub = p.add_subparsers(dest="command", required=True)
     full = sub.add_parser("full-run", help="land a window, clean all landed doses, append to the curated table")
-    full.add_argument("--sources", required=True, help="folder of source tables (<name>.parquet)")
+    full.add_argument("--sources", required=True, help=SOURCES)
+    full.add_argument("--lookups", default=None, help="CSV with the columns catalogo, valor_original and "
+                      "valor_homologado, in place of the source's homologation table")
     full.add_argument("--lake", required=True, help="lake root folder")
     full.add_argument("--since", default="1800-01-01")
     full.add_argument("--until", default="2022-01-01")
     full.add_argument("--profile", action="store_true", help="also profile the four subjects")
     full.add_argument("--run-date", default=None, help="run date of the profiles (default today)")
+    routine = sub.add_parser("routine", help="land a window of routine records, their registry rows and the facilities")
+    routine.add_argument("--sources", required=True, help=SOURCES)
+    routine.add_argument("--lake", required=True, help="lake root folder")
+    routine.add_argument("--since", required=True)
+    routine.add_argument("--until", required=True)
+    load = sub.add_parser("reload", help="empty a lake table and load it from a folder of Parquet files")
+    load.add_argument("--lake", required=True)
+    load.add_argument("--table", required=True)
+    load.add_argument("--folder", required=True)
     st = sub.add_parser("star", help="build, write and check the star schema")
     st.add_argument("--sources", required=True)
     st.add_argument("--lake", required=True, help="folder that receives the eight star tables")
@@ -46,18 +64,28 @@ def _parser() -> argparse.ArgumentParser:
     comp.add_argument("--lake", required=True)
     comp.add_argument("--table", required=True)
     comp.add_argument("--files", type=int, required=True)
+    comp.add_argument("--cluster-by", default=None, help="column to sort by, such as the date that scans filter on")
     return p
 
 
+def _sources(spark: SparkSession, location: str) -> SourceTables | JdbcTables:
+    return JdbcTables(spark, location) if location.startswith("jdbc:") else SourceTables(spark, location)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run one command; returns the process exit code."""
     args = _parser().parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"vaxlake-{args.command}").getOrCreate())
     if args.command == "full-run":
         run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
-        curated = landing.full_run(spark, args.sources, Lake(spark, args.lake), args.since, args.until,
-                                   profile=args.profile, run_date=run_date)
+        lookups = args.lookups and read_lookup_csv(spark, args.lookups, HOMOLOGATION.names)
+        curated = landing.full_run(spark, _sources(spark, args.sources), Lake(spark, args.lake), args.since, args.until,
+                                   profile=args.profile, run_date=run_date, lookups=lookups)
         print(f"curated rows: {curated.count()}")
+    elif args.command == "routine":
+        landing.ingest_routine(Lake(spark, args.lake), _sources(spark, args.sources), args.since, args.until)
+    elif args.command == "reload":
+        reload_table(Lake(spark, args.lake), args.table, args.folder)
     elif args.command == "star":
         lake = Lake(spark, args.lake)
         star.create_star_schema(lake)
@@ -71,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
         landing.snapshot(events, args.out, args.batch_rows, order_col=F.expr("try_cast(id_vac_depu as decimal(38,0))"),
                          date_col="fecha_aplicacion" if args.until else None, until=args.until)
     elif args.command == "compact":
-        compact_table(Lake(spark, args.lake), args.table, args.files)
+        compact_table(Lake(spark, args.lake), args.table, args.files, args.cluster_by)
     return 0
 
 

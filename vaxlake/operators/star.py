@@ -70,8 +70,13 @@ def date_dimension(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt
     )
 
 
-def person_dimension(cleaned: DataFrame) -> DataFrame:
-    """One member per (cleaned ID type, cleaned ID); attributes of the row with the smallest row id."""
+# Row id of the dose that a member's attributes come from. Stored with the person and vaccinator
+# tables, so that later doses can correct a member; the declared schemas leave it out.
+FIRST_DOSE = "primera_dosis"
+
+
+def person_members(cleaned: DataFrame) -> DataFrame:
+    """One member per (cleaned ID type, cleaned ID); attributes of the row with the smallest row id, and that id."""
     keys = {"tipo_identificacion": F.col("tipo_iden"), "identificacion": F.col("num_iden")}
     first = keep_first_by_key(cleaned.select("tipo_iden", "num_iden", "nombres", "apellidos", "fecha_nacimiento",
                                              "nacionalidad", "etnia", "sexo", "id_vac_depu"),
@@ -79,10 +84,15 @@ def person_dimension(cleaned: DataFrame) -> DataFrame:
     return first.select(
         surrogate_id("tipo_iden", "num_iden").alias("id"), "nombres", "apellidos", "fecha_nacimiento",
         F.col("num_iden").alias("identificacion"), F.col("tipo_iden").alias("tipo_identificacion"),
-        "nacionalidad", F.lit(None).cast("string").alias("pueblo"), "etnia", "sexo",
+        "nacionalidad", F.lit(None).cast("string").alias("pueblo"), "etnia", "sexo", id_as_number().alias(FIRST_DOSE),
     )
 
 
+def person_dimension(cleaned: DataFrame) -> DataFrame:
+    """The person members without their first dose."""
+    return person_members(cleaned).drop(FIRST_DOSE)
+
+
 def vaccine_dimension(cleaned: DataFrame) -> DataFrame:
     """One member per raw (vaccine name, lot)."""
     return cleaned.select(F.col("nombre_vacuna").alias("nombre"), F.col("lote_vacuna").alias("lote")).distinct() \
@@ -97,12 +107,27 @@ def professional_keys(df: DataFrame) -> DataFrame:
     })
 
 
-def professional_dimension(cleaned: DataFrame) -> DataFrame:
-    """One member per cleaned vaccinator ID; the name of its row with the smallest row id."""
+def professional_members(cleaned: DataFrame) -> DataFrame:
+    """One member per cleaned vaccinator ID; the name of its row with the smallest row id, and that id."""
     df = professional_keys(cleaned.select("iden_profesional_aplica", "profesional_aplica", "id_vac_depu"))
     first = keep_first_by_key(df, {"identificacion": F.col("__prof_id")}, id_as_number())
     return first.select(surrogate_id("__prof_id").alias("id"), F.col("__prof_name").alias("nombres"),
-                        F.col("__prof_id").alias("identificacion"))
+                        F.col("__prof_id").alias("identificacion"), id_as_number().alias(FIRST_DOSE))
+
+
+def professional_dimension(cleaned: DataFrame) -> DataFrame:
+    """The vaccinator members without their first dose."""
+    return professional_members(cleaned).drop(FIRST_DOSE)
+
+
+def merge_members(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """Stored and newly found members in one table, by id.
+
+    Where both have a member, the one from the smaller row id stays, and the
+    stored one on ties. ``nuevo`` marks rows that come from ``found``.
+    """
+    both = stored.withColumn("nuevo", F.lit(False)).unionByName(found.withColumn("nuevo", F.lit(True)))
+    return keep_first_by_key(both, {"__id": F.col("id")}, F.struct(FIRST_DOSE, "nuevo"))
 
 
 def facility_members(facilities: DataFrame) -> DataFrame:

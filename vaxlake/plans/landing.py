@@ -172,22 +172,25 @@ select * from e where not exists (
 """
 
 
-def full_run(spark: SparkSession, source_dir: str, lake: Lake, since: str = "1800-01-01",
-             until: str = "2022-01-01", profile: bool = False, run_date: dt.date | None = None) -> DataFrame:
+def full_run(spark: SparkSession, source: str | SourceTables, lake: Lake, since: str = "1800-01-01",
+             until: str = "2022-01-01", profile: bool = False, run_date: dt.date | None = None,
+             lookups: DataFrame | None = None) -> DataFrame:
     """Land a window of doses, their registry rows and the facilities; clean every landed
     dose and append the cleaned rows to the curated table (NULL-safe key).
 
+    ``source`` is a folder of tables, or an object that has them by name, such
+    as ``JdbcTables``. ``lookups`` replaces the source's homologation table.
     Any failed read or step raises; the curated table only changes by one
     committed batch at the end, so a failed run leaves it as it was.
     """
-    src = SourceTables(spark, source_dir)
+    src = SourceTables(spark, source) if isinstance(source, str) else source
     land_covid_window(lake, src.dosis_covid, since, until)
     landed = lake.read(EVENTS_TABLE, LANDED_EVENTS)
     land_registry(lake, landed, src.mpi_persona)
     land_facilities(lake, src.establecimiento)
     modes_path = lake.scratch_path("modes")
     group_mode(landed).write.mode("errorifexists").parquet(modes_path)
-    cleaned = clean_events(landed, src.homologacion, modes=spark.read.parquet(modes_path))
+    cleaned = clean_events(landed, src.homologacion if lookups is None else lookups, modes=spark.read.parquet(modes_path))
     if profile:  # before the curated table changes, so that a failure here leaves it as it was
         write_profiles(profile_subject_groups(cleaned, run_date or dt.date.today()), f"{lake.root}/profiles")
     lake.append_new_keys(CURATED_TABLE, cleaned, CURATED_KEY, null_safe=True)

@@ -9,7 +9,7 @@ from vaxlake.functions.keys import KEY_SEPARATOR, NULL_MARKER
 from vaxlake.operators import star as star_ops
 from vaxlake.plans import duck
 from vaxlake.plans.cleaning import cleaned_doses
-from vaxlake.session import new_run_dir
+from vaxlake.session import checkpointed, new_run_dir
 from vaxlake.sources.lake import Lake
 from vaxlake.sources.schemas import STAR_SCHEMA
 from vaxlake.sources.tables import SourceTables
@@ -58,17 +58,20 @@ def build_star_tables(spark: SparkSession, source_dir: str, run_dir: str) -> dic
     src = SourceTables(spark, source_dir)
     cleaned_doses(spark, source_dir, run_dir, mode_csv=False).write.mode("errorifexists").parquet(
         f"{run_dir}/cleaned")
-    cleaned = spark.read.parquet(f"{run_dir}/cleaned")
-    fac = src.establecimiento
+    return star_tables(spark.read.parquet(f"{run_dir}/cleaned"), src.establecimiento, src.establecimiento_dpa)
+
+
+def star_tables(cleaned: DataFrame, facilities: DataFrame, areas: DataFrame) -> dict[str, DataFrame]:
+    """Every star table of some cleaned doses, the facility catalogue and the facilities' health areas."""
     return {
-        "dim_tiempo": star_ops.date_dimension(spark),
-        "dim_establecimiento": star_ops.facility_dimension(fac),
-        "dim_dpa_geografico": star_ops.geography_dimension(fac),
-        "dim_persona": star_ops.person_dimension(cleaned),
+        "dim_tiempo": star_ops.date_dimension(cleaned.sparkSession),
+        "dim_establecimiento": star_ops.facility_dimension(facilities),
+        "dim_dpa_geografico": star_ops.geography_dimension(facilities),
+        "dim_persona": star_ops.person_members(cleaned),
         "dim_vacuna": star_ops.vaccine_dimension(cleaned),
-        "dim_profesional": star_ops.professional_dimension(cleaned),
-        "dim_dpa_administrativo": star_ops.admin_dimension(fac),
-        "fact_vacunacion": star_ops.dose_fact(cleaned, fac),
+        "dim_profesional": star_ops.professional_members(cleaned),
+        "dim_dpa_administrativo": star_ops.admin_dimension(areas),
+        "fact_vacunacion": star_ops.dose_fact(cleaned, facilities),
     }
 
 
@@ -84,10 +87,45 @@ def write_star_schema(lake: Lake, tables: dict[str, DataFrame]) -> dict[str, Dat
     leaves every table either as it was or fully rewritten.
     """
     for name in star_ops.STAR_TABLES:
-        lake.replace(name, tables[name].select(*STAR_SCHEMA[name].names))
+        extra = [c for c in tables[name].columns if c == star_ops.FIRST_DOSE]
+        lake.replace(name, tables[name].select(*STAR_SCHEMA[name].names, *extra))
+    return read_star_schema(lake)
+
+
+def read_star_schema(lake: Lake) -> dict[str, DataFrame]:
+    """The eight star tables with their declared columns."""
     return {name: lake.read(name, STAR_SCHEMA[name]) for name in star_ops.STAR_TABLES}
 
 
+def update_star_schema(lake: Lake, cleaned: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Load further cleaned doses into a written star schema; returns what changed per table.
+
+    New people, vaccines, vaccinators and doses are added. A stored member is
+    corrected if one of its new doses has a smaller row id than all before, as
+    if all doses had been loaded at once. Ids derive from natural keys, so none
+    changes. Each table changes in one commit, the dose fact last; loading the
+    same doses again, also after a stop, changes nothing. A violated key raises.
+    """
+    before = read_star_schema(lake)
+    counts = {name: [table.count()] * 2 + [0] for name, table in before.items()}
+    members = {"dim_persona": star_ops.person_members, "dim_profesional": star_ops.professional_members}
+    for name, find in members.items():
+        merged = checkpointed(star_ops.merge_members(lake.read(name), find(cleaned)))
+        rows, new = merged.agg(F.count("*"), F.count_if("nuevo")).first()
+        stored = counts[name][0]
+        counts[name] = [stored, rows, new - (rows - stored)]
+        if new:
+            lake.replace(name, merged.drop("nuevo"))
+    for name, key, found in (("dim_vacuna", "id", star_ops.vaccine_dimension(cleaned)),
+                             ("fact_vacunacion", "id_vac_depu", star_ops.dose_fact(cleaned, facilities))):
+        counts[name][1] += lake.append_new_keys(name, found, [key]).count()
+    broken = star_ops.star_integrity(read_star_schema(lake)).where("violaciones > 0").collect()
+    if broken:
+        raise ValueError(f"the star schema has violated keys: {broken}")
+    return lake.spark.createDataFrame(
+        [(name, *c) for name, c in counts.items()], "tabla string, filas_antes long, filas long, actualizadas long")
+
+
 def _written_star(spark: SparkSession, source_dir: str, create_first: bool = False) -> dict[str, DataFrame]:
     run_dir = new_run_dir(spark, "star")
     lake = Lake(spark, f"{run_dir}/lake")
@@ -199,7 +237,8 @@ _STAR_SQL = {
     "dim_persona": f"({BUILD_PERSON_DIMENSION_SQL})",
     "dim_vacuna": f"({BUILD_VACCINE_DIMENSION_SQL})",
     "dim_profesional": f"({BUILD_PROFESSIONAL_DIMENSION_SQL})",
-    "dim_dpa_administrativo": "(select cast(null as bigint) as id where false)",
+    "dim_dpa_administrativo": f"(select distinct {_sid('codigo_zona', 'codigo_distrito', 'codigo_circuito')} as id "
+                              "from establecimiento_dpa)",
     "fact_vacunacion": f"({BUILD_DOSE_FACT_SQL})",
 }
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from vaxlake.plans.landing import snapshot
 from vaxlake.sources.lake import filter_window, lowercase_columns
+from vaxlake.sources.schemas import SOURCE_SCHEMAS
 
 
 def _reader(spark: SparkSession, url: str, table: str, options: dict | None, fetchsize: int):
@@ -26,15 +28,41 @@ def _reader(spark: SparkSession, url: str, table: str, options: dict | None, fet
 def jdbc_table_scan(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
                     options: dict | None = None, fetchsize: int = 10_000, partition_column: str | None = None,
                     lower_bound=None, upper_bound=None, num_partitions: int | None = None) -> DataFrame:
-    """Read a whole table (optionally range-partitioned), lower-case names, chosen columns."""
+    """Read a whole table, lower-case names, chosen columns.
+
+    It is read in parallel ranges of ``partition_column``, a number, date or
+    timestamp, or else by one task.
+    """
     r = _reader(spark, url, table, options, fetchsize)
     if partition_column is not None:
         r = (r.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
              .option("upperBound", str(upper_bound)).option("numPartitions", num_partitions or 8))
     df = lowercase_columns(r.load())
+    if partition_column is not None:
+        kind = df.schema[partition_column.lower()].dataType
+        if not isinstance(kind, (NumericType, DateType, TimestampType, TimestampNTZType)):
+            raise ValueError(f"{partition_column} is {kind.simpleString()}; ranges need a number, date or timestamp")
     return df.select(*[c.lower() for c in columns]) if columns else df
 
 
+class JdbcTables:
+    """The tables of a source database by name, in place of ``SourceTables``: ``JdbcTables(spark, url).dosis_covid``.
+
+    Columns get the names and types of the declared schemas. ``ranges`` maps a
+    table to the ``partition_column``, ``lower_bound``, ``upper_bound`` and
+    ``num_partitions`` that it is read in; other tables are read by one task.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, options: dict | None = None, ranges: dict | None = None):
+        self.spark, self.url, self.options, self.ranges = spark, url, options, ranges or {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        rows = jdbc_table_scan(self.spark, self.url, name, options=self.options, **self.ranges.get(name, {}))
+        return rows.select(*(F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMAS[name]))
+
+
 def jdbc_window_scan(spark: SparkSession, url: str, table: str, date_column: str, since: str, until: str,
                      columns: list[str] | None = None, options: dict | None = None, fetchsize: int = 10_000,
                      num_partitions: int = 8, closed: str = "both") -> DataFrame:
