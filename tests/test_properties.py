@@ -95,14 +95,13 @@ def test_prefix_max_matches_brute_force(spark, rows, buckets):
 
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from("abc"), st.one_of(st.none(), st.integers(-20, 20))), max_size=200),
-       st.sampled_from([("histogram", 10, None), ("bracket", 4, 0.0), ("bracket", 50, None)]))
+       st.sampled_from([(4, 0.0), (50, None)]))
 def test_exact_quantiles_match_numpy(spark, rows, how):
     # A coarse sketch with no margin makes brackets miss, exercising the full-histogram repair.
-    method, accuracy, margin = how
+    accuracy, margin = how
     df = spark.createDataFrame(rows, "g string, v long")
     qs = {"q1": 0.25, "med": 0.5, "q9": 0.9}
-    out = {r.g: r for r in exact_quantiles(df, "v", ["g"], qs, method=method, accuracy=accuracy,
-                                           margin=margin).collect()}
+    out = {r.g: r for r in exact_quantiles(df, "v", ["g"], qs, accuracy=accuracy, margin=margin).collect()}
     for g in "abc":
         vals = [v for gg, v in rows if gg == g and v is not None]
         if not vals:

@@ -1,18 +1,12 @@
-"""Exact quantiles that never sort a whole group's rows in one task.
-
-Each group is first reduced to a histogram of (value, count), combined on
-the map side, so a hot group costs its number of distinct values, not rows.
-
-- ``histogram``: walk each group's whole histogram in value order. Best for
-  integral and date values, whose distinct values are bounded by their
-  domain (ages, day counts).
-- ``bracket``: approximate quantiles (``percentile_approx``, mergeable
-  sketches) bracket every requested position; values below a bracket are
-  only counted and the exact walk covers the values inside it, a small
-  share of the group. A bracket that misses its target rank falls back to
-  the whole histogram of that group, so the result is still exact. Best for
-  floating-point values, which can have as many distinct values as rows;
-  it reads the input twice.
+"""Exact quantiles of values with as many distinct ones as rows, such as coordinates.
+
+Spark's ``median`` and ``percentile`` keep a group's distinct values with their
+counts in one task. That suits ages and day counts, whose values are few. Here
+approximate quantiles (``percentile_approx``, mergeable sketches) bracket every
+requested position; values below a bracket are only counted and the exact walk
+covers the values inside it, a small share of the group. A bracket that misses
+its target rank falls back to all values of that group, so the result is still
+exact. The input is read twice.
 """
 
 from __future__ import annotations
@@ -20,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
-
 _G = "__grp"
 
 
@@ -44,7 +36,7 @@ def _pick(walked: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: str, groups: list[str], qs: dict[str, float],
-                    method: str = "auto", accuracy: int = 10_000, margin: float | None = None) -> DataFrame:
+                    accuracy: int = 10_000, margin: float | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.
 
     For n non-NULL values sorted ascending (ranks 0..n-1) and quantile q, the
@@ -52,24 +44,14 @@ def exact_quantiles(df: DataFrame, value: str, groups: list[str], qs: dict[str,
     floor and ceiling, so q = 0.5 is the usual median. Groups without
     non-NULL values are absent. Output: ``groups`` + one DOUBLE per ``qs`` entry.
 
-    ``method`` is ``histogram``, ``bracket`` or ``auto`` (bracket for
-    floating-point and decimal values, histogram otherwise). ``accuracy``
-    sizes the bracketing sketches; each bracket spans quantiles q ± ``margin``
-    (default 2 / accuracy, twice the sketch's rank error).
+    ``accuracy`` sizes the bracketing sketches; each bracket spans quantiles
+    q ± ``margin`` (default 2 / accuracy, twice the sketch's rank error).
     """
-    if method == "auto":
-        floating = isinstance(df.schema[value].dataType, (DoubleType, FloatType, DecimalType))
-        method = "bracket" if floating else "histogram"
-    if method not in ("histogram", "bracket"):
-        raise ValueError(f"method must be 'auto', 'histogram' or 'bracket', not {method!r}")
     names = list(qs)
     keys = list(groups) or [_G]
     vals = df.where(F.col(value).isNotNull()).select(
         *[F.col(g) for g in groups], *([F.lit(0).alias(_G)] if not groups else []), F.col(value).alias("__v"))
     hist = vals.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    if method == "histogram":
-        return _whole_histogram(hist, keys, groups, qs)
-
     margin = 2.0 / accuracy if margin is None else margin
     bounds = [max(0.0, q - margin) for q in qs.values()] + [min(1.0, q + margin) for q in qs.values()]
     summary = vals.groupBy(*keys).agg(
@@ -109,21 +91,3 @@ def _spread(result: DataFrame, keys: list[str], groups: list[str], names: list[s
     out = result.groupBy(*keys).agg(
         *[F.max(F.when(F.col("__i") == i, value_at)).alias(name) for i, name in enumerate(names)])
     return out.select(*groups, *names)
-
-
-def _whole_histogram(hist: DataFrame, keys: list[str], groups: list[str], qs: dict[str, float]) -> DataFrame:
-    w_all = Window.partitionBy(*keys)
-    counted = hist.withColumn("__n", F.sum("__c").over(w_all)).withColumn("__below", F.lit(0).cast("long"))
-    per_q = []
-    for i, q in enumerate(qs.values()):
-        pos = F.lit(q) * (F.col("__n") - 1)
-        per_q.append(F.struct(F.lit(i).alias("__i"), F.floor(pos).alias("__lo"), F.ceil(pos).alias("__hi"),
-                              (pos - F.floor(pos)).alias("__frac")))
-    walked = _walk(counted, keys)
-    expanded = walked.select("*", F.explode(F.array(*per_q)).alias("__t")).select("*", "__t.*").drop("__t")
-    return _spread(_pick(expanded, keys + ["__i"]), keys, groups, list(qs))
-
-
-def exact_median(df: DataFrame, value: str, groups: list[str], out: str = "mediana") -> DataFrame:
-    """Exact median of ``value`` per group (see ``exact_quantiles``)."""
-    return exact_quantiles(df, value, groups, {out: 0.5})

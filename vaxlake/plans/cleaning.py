@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vaxlake.operators.cleaning import clean_events, group_mode
 from vaxlake.operators.lookups import map_vaccine
-from vaxlake.operators.stats import exact_median
 from vaxlake.plans import duck
 from vaxlake.session import new_run_dir
 from vaxlake.sources.files import read_csv, write_csv
@@ -99,13 +98,12 @@ def age_by_vaccine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dose count, mean and exact median age in years per canonical vaccine."""
     df = _cleaned_with_vaccine(spark, source_dir)
     ok = F.col("edad_anios").isNotNull() & (F.col("edad_anios") >= 0)
-    counts = df.groupBy("vacuna").agg(
+    return df.groupBy("vacuna").agg(
         F.count(F.lit(1)).alias("dosis"),
         F.count(F.when(ok, 1)).alias("con_edad"),
         F.avg(F.when(ok, F.col("edad_anios"))).alias("edad_media"),
+        F.median(F.when(ok, F.col("edad_anios"))).alias("edad_mediana"),
     )
-    med = exact_median(df.where(ok), "edad_anios", ["vacuna"], out="edad_mediana")
-    return counts.join(med, "vacuna", "left").select("vacuna", "dosis", "con_edad", "edad_media", "edad_mediana")
 
 
 AGE_BY_VACCINE_SQL = f"""

@@ -23,7 +23,6 @@ from vaxlake.operators.quality import keep_first_by_key
 from vaxlake.operators.registry import registry_sex
 from vaxlake.operators.persons import dose_facts, id_as_number, person_id, with_province
 from vaxlake.operators.sequences import prefix_max_before
-from vaxlake.operators.stats import exact_median
 from vaxlake.plans import duck
 from vaxlake.sources.lake import filter_window
 from vaxlake.sources.tables import SourceTables
@@ -258,15 +257,13 @@ def dose_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     ).where(F.col("d1").isNotNull() & F.col("d2").isNotNull())
     per = per.select("d1", "d2", F.col("__first.vacuna").alias("vacuna")).withColumn(
         "dias", F.when(F.col("d2") >= F.col("d1"), F.datediff("d2", "d1").cast("long")))
-    stats = per.groupBy("vacuna").agg(
+    return per.groupBy("vacuna").agg(
         _count().alias("personas"),
         _count(F.col("d2") < F.col("d1")).alias("invertidos"),
         F.min("dias").alias("dias_min"),
+        F.median("dias").alias("dias_mediana"),
         F.max("dias").alias("dias_max"),
     )
-    med = exact_median(per, "dias", ["vacuna"], out="dias_mediana")
-    return stats.join(med, "vacuna", "left").select(
-        "vacuna", "personas", "invertidos", "dias_min", "dias_mediana", "dias_max")
 
 
 DOSE_INTERVAL_STATS_SQL = f"""
