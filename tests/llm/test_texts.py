@@ -57,6 +57,22 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert sorted(map(tuple, got)) == want
 
 
+def test_repeated_passages_within_longer_lines(spark):
+    # Made-up sentences of nine words; the passage has 53 words and begins and ends within a sentence.
+    def sentence(k):
+        return " ".join(f"{k}{i}" for i in "abcdefghi") + "."
+
+    whole = " ".join(map(sentence, range(5)))
+    short = " ".join(map(sentence, "xy"))
+    rows = [(1, f"Own one. Own begin of it {whole} the rest\nown"), (2, f"  Own two. Then begin of it. {whole} Not the rest.\nown"),
+            (3, f"Other. {short} End."), (4, f"More. {short} Stop."), (5, f"{whole} Last."), (6, f"Kept. {whole}\n\nown"),
+            (7, " ".join(f"Tiny {i}." for i in range(30))), (8, "Own. " + " ".join(f"Tiny {i}." for i in range(30)))]
+    got = dict(map(tuple, lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    first = sentence(0)
+    assert got == {1: rows[0][1], 2: f"  Own two. Then begin of it. {first} Not the rest.\nown", 3: rows[2][1], 4: rows[3][1],
+                   5: "Last.", 6: "Kept.\n\nown", 7: rows[6][1], 8: "Own."}
+
+
 def test_removed_lines_always_stay_somewhere(docs):
     got = lines.drop_repeated_lines(docs)
     assert got.columns == docs.columns and got.count() == docs.count()
