@@ -139,6 +139,12 @@ def test_languages_on_held_out_texts(spark):
     assert spark.range(1).select(languages.identify(empty, F.lit("text")).language).first()[0] == "und"
 
 
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    rows = [(i, "the house and river", "en") for i in range(2000)] + [(5000 + i, f"word{i}", f"rare{i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert languages.train(docs, sample_docs=60).languages == ["en", *(f"rare{i}" for i in range(6))]
+
+
 def test_licence_phrases_and_edited_notices():
     found = {t: licenses.scan_text(t, licenses.compile_notices()) for t in TEXTS}
     both = found[TEXTS[10]]

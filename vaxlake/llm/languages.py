@@ -88,10 +88,22 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
 
 def train(docs: DataFrame, text: str = "text", language: str = "lang", doc_id: str = "doc_id",
           sample_docs: int = SAMPLE_DOCS) -> Model:
-    """A model from about ``sample_docs`` of the rows of ``docs`` with a text and a language, spread evenly by id hash."""
+    """A model from about ``sample_docs`` of the rows of ``docs`` with a text and a language.
+
+    Each language gets an equal part, spread evenly by id hash. One with fewer
+    rows gives all of them and leaves the rest of its part to the others.
+    """
     known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    rows = known.count()
-    share = min(1.0, sample_docs / max(rows, 1))
+    sizes = sorted((n, name) for name, n in known.groupBy(language).count().collect())
+    left, share = sample_docs, F.lit(1.0)
+    for i, (n, name) in enumerate(sizes):
+        part = max(left / (len(sizes) - i), 1)
+        if n > part:
+            share = F.when(F.col(language).isin([name for _, name in sizes[:i]]), 1.0)
+            for size, other in sizes[i:]:
+                share = share.when(F.col(language) == other, part / size)
+            break
+        left -= n
     sample = known.where(F.pmod(F.xxhash64(F.col(doc_id)), F.lit(1_000_000)) < share * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
