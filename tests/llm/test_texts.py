@@ -110,7 +110,14 @@ def test_simhash_groups_copies(docs):
     by_id = {i: (f, c) for i, f, c in got}
     assert by_id[1] == by_id[2] == by_id[3] == ("0" * 16, 1) and by_id[5][1] == 4 and by_id[6][1] == 6
     kept = [r.doc_id for r in simhash.drop_near_duplicates(docs).collect()]
-    assert sorted(kept) == sorted(set(kept)) and {0, 1, 4}.issubset(kept) and not {2, 3, 5} & set(kept)
+    assert len(kept) == len(set(kept)) and {None, 0, 1, 4}.issubset(kept) and not {2, 3, 5} & set(kept)
+
+
+def test_unique_texts_without_an_own_id_stay(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(40)) for k in "abc")
+    rows = [(None, a), (1, b), (1, c), (None, b), (2, c), (1, b)]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=lambda r: r[1]) == [(None, a), (1, b), (1, c)]
 
 
 def test_fingerprint_counts_bits_of_shingles():

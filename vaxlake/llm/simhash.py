@@ -113,6 +113,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_RO
     return pairs.repartition(pairs.sparkSession.sparkContext.defaultParallelism * 4).mapInArrow(compare, "src long, dst long")
 
 
+def _grouped(firsts: DataFrame, radius: int) -> DataFrame:
+    """``firsts`` with the ``label`` of the component that each of its ``bits`` belongs to."""
+    firsts = checkpointed(firsts)
+    labels = component_labels(near_links(firsts, radius))
+    return checkpointed(firsts.join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "label", F.coalesce("label", "bits")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
@@ -122,11 +130,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty and blank texts have fingerprint zero and are linked like others.
     """
     prints = checkpointed(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), shingle_words).alias("bits")))
-    firsts = checkpointed(prints.groupBy("bits").agg(F.min("doc_id").alias("first")))
-    labels = component_labels(near_links(firsts, radius))
-    grouped = firsts.join(labels.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "label", F.coalesce("label", "bits"))
-    grouped = checkpointed(grouped)
+    grouped = _grouped(prints.groupBy("bits").agg(F.min("doc_id").alias("first")), radius)
     smallest = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
     known = checkpointed(grouped.join(smallest, "label").select("bits", "component_id"))
     return prints.join(known, "bits").select(
@@ -135,8 +139,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without those rows whose id isn't the smallest of their near duplicates; of equal ids one row stays."""
-    (kept,) = fresh(docs, "kept_id")
-    first = near_duplicates(docs, doc_id, text, shingle_words, radius).where("doc_id = component_id").select(
-        F.col("doc_id").alias(kept)).distinct()
-    return docs.join(first, docs[doc_id] == first[kept]).drop(kept).dropDuplicates([doc_id])
+    """``docs`` with one row of each group of near duplicates: that with the smallest id, then text hash.
+
+    A row without an id stays if no row with one is near it, and different texts
+    that share an id are told apart. Of rows with equal id and text one stays.
+    """
+    (key,) = fresh(docs, "row_hash")
+    docs = docs.withColumn(key, F.xxhash64(F.col(doc_id), F.col(text)))
+    place = F.struct(F.col(doc_id).isNull().alias("no_id"), F.col(doc_id).alias("id"), F.col(key).alias("key"))
+    prints = docs.select(place.alias("place"), fingerprints(F.col(text), shingle_words).alias("bits"))
+    grouped = _grouped(prints.groupBy("bits").agg(F.min("place").alias("first")), radius)
+    kept = grouped.groupBy("label").agg(F.min("first").alias("first")).select(F.col("first.key").alias(key))
+    return docs.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
