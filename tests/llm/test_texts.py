@@ -152,6 +152,12 @@ def test_rare_languages_are_learned_from_a_small_sample(spark):
     assert languages.train(docs, sample_docs=60).languages == ["en", *(f"rare{i}" for i in range(6))]
 
 
+def test_edited_notices_before_an_exact_one():
+    text = "released undr the mit license " * 5 + "released under the mit license"
+    spans = licenses.scan_text(text, licenses.compile_notices())["spans"]
+    assert [(s["first_word"], s["words"], s["edits"]) for s in spans] == [(5 * i, 5, int(i < 5)) for i in range(6)]
+
+
 def test_licence_phrases_and_edited_notices():
     found = {t: licenses.scan_text(t, licenses.compile_notices()) for t in TEXTS}
     both = found[TEXTS[10]]

@@ -78,9 +78,15 @@ def _near(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
         while starts and starts[0] <= high:  # places that overlap are searched as one
             high = starts.pop(0) + notice.size
         at, end = max(done, low - notice.edits), high + notice.edits
-        while found := notice.pattern.search(text, at, end):
-            yield found.start(), found.end(), sum(found.fuzzy_counts)
-            at = done = found.end()
+        # The best match comes first, wherever it stands; others can be on both sides of it.
+        found, parts = [], [(at, end)]
+        while parts:
+            at, end = parts.pop()
+            if end - at >= notice.size - notice.edits and (best := notice.pattern.search(text, at, end)):
+                found.append((best.start(), best.end(), sum(best.fuzzy_counts)))
+                parts += [(at, best.start()), (best.end(), end)]
+        yield from sorted(found)
+        done = max([done, *(x[1] for x in found)])
 
 
 def scan_text(text: str | None, notices: list[Notice]) -> dict:
