@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.llm import embeddings, languages, licenses, lines, mixing, quality, sentencepiece, simhash
+from vaxlake.llm import embeddings, languages, lexical, licenses, lines, mixing, quality, sentencepiece, simhash
 from vaxlake.llm.text import words
 from vaxlake.sources.tables import table_path
 
@@ -82,3 +82,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size(plain).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), labels(plain).alias("base_labels"), labels(F.col("spans")).alias("labels"),
         "score", "spans")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that resemble each benchmark item most by weighted terms."""
+    return lexical.rank(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
