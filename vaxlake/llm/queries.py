@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxlake.llm import embeddings, languages, lexical, licenses, lines, mixing, quality, sentencepiece, simhash
+from vaxlake.llm import embeddings, languages, lexical, licenses, lines, main_text, mixing, quality, sentencepiece, simhash
 from vaxlake.llm.text import words
 from vaxlake.sources.tables import table_path
 
@@ -87,3 +87,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that resemble each benchmark item most by weighted terms."""
     return lexical.rank(_documents(spark, folder), spark.read.parquet(table_path(folder, "benchmark")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    text = main_text.extract(main_text.train(pages), F.col("html"))
+    found = pages.select("page_id", "url", text.alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
