@@ -59,7 +59,7 @@ def read_lookup_csv(spark: SparkSession, path: str, columns: list[str], sep: str
     schema = ", ".join(f"`{c}` string" for c in columns) + ", `__extra` string"
     df = (
         spark.read.schema(schema).option("sep", sep).option("header", header)
-        .option("mode", "PERMISSIVE").option("nullValue", "\0")
+        .option("mode", "PERMISSIVE").option("nullValue", "\0").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
@@ -77,11 +77,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", '""').option("nullValue", CSV_NULL).csv(path))
+     .option("emptyValue", '""').option("nullValue", CSV_NULL).option("escape", '"').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read CSV written by ``write_csv`` back with a declared schema."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
-            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("multiLine", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))

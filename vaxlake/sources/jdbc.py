@@ -15,8 +15,13 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 
 from vaxlake.plans.landing import snapshot
 from vaxlake.sources.lake import filter_window, lowercase_columns
+from vaxlake.sources.ranges import KeyRange, Keys, sql_text, text_ranges
 from vaxlake.sources.schemas import SOURCE_SCHEMAS
 
+# Tables that grow, with the column that they are read in ranges of.
+RANGE_KEYS = {"dosis_covid": "id_vac_depu", "dosis_pueblo": "id_vac_depu", "registro_vacunacion": "id", "paciente": "id",
+              "persona": "id", "mpi_persona": "identifier_value"}
+
 
 def _reader(spark: SparkSession, url: str, table: str, options: dict | None, fetchsize: int):
     r = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetchsize)
@@ -45,22 +50,73 @@ def jdbc_table_scan(spark: SparkSession, url: str, table: str, columns: list[str
     return df.select(*[c.lower() for c in columns]) if columns else df
 
 
+class DatabaseTable:
+    """A database table that can be read in ranges of ``key``, whose bounds come from the table.
+
+    A text key is compared by code point. Where the database sorts text in
+    another way, give ``order_by``, its expression for that order, such as
+    ``id collate "C"``.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, key: str, options: dict | None = None,
+                 order_by: str | None = None, fetchsize: int = 10_000):
+        self.spark, self.url, self.table, self.key = spark, url, table, key
+        self.options, self.order_by, self.fetchsize = options, order_by or key, fetchsize
+
+    def _load(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        reader = _reader(self.spark, self.url, table, self.options, self.fetchsize)
+        return reader.jdbc(self.url, table, predicates=predicates) if predicates else reader.load()
+
+    def _count(self, length: int, within: Keys | None) -> list[Keys]:
+        key = self.order_by
+        inside = f" where {key} between {sql_text(within.first)} and {sql_text(within.last)}" if within else ""
+        start = f"substr({self.key}, 1, {length})"
+        found = self._load(f"(select count(*) n, min({key}) a, max({key}) b from {self.table}{inside} group by {start}) q")
+        return [Keys(int(n), first, last) for n, first, last in found.collect()]
+
+    def ranges(self, parts: int) -> list[KeyRange]:
+        """Up to ``parts`` ranges of a text key that hold about equally many rows."""
+        return text_ranges(self._count, parts)
+
+    def read(self, ranges: list[KeyRange]) -> DataFrame:
+        """The rows of ``ranges``, lower-case names; each range is one task with its own connection."""
+        return lowercase_columns(self._load(self.table, [r.sql(self.order_by) for r in ranges]))
+
+    def read_numbers(self, parts: int) -> DataFrame:
+        """The whole table in ``parts`` ranges of a number or date, from its smallest to its largest."""
+        low, high = self._load(f"(select min({self.key}) a, max({self.key}) b from {self.table}) q").first()
+        if low is None:
+            return lowercase_columns(self._load(self.table))
+        return jdbc_table_scan(self.spark, self.url, self.table, None, self.options, self.fetchsize, self.key, low, high, parts)
+
+
 class JdbcTables:
     """The tables of a source database by name, in place of ``SourceTables``: ``JdbcTables(spark, url).dosis_covid``.
 
-    Columns get the names and types of the declared schemas. ``ranges`` maps a
-    table to the ``partition_column``, ``lower_bound``, ``upper_bound`` and
-    ``num_partitions`` that it is read in; other tables are read by one task.
+    Columns get the names and types of the declared schemas. Tables that grow
+    are read in ``parts`` parallel ranges, whose bounds come from the database;
+    the small ones by one task. ``ranges`` gives a table a ``partition_column``,
+    ``lower_bound``, ``upper_bound`` and ``num_partitions`` instead, and
+    ``order_by`` is as for ``DatabaseTable``, with ``{key}`` for the key.
     """
 
-    def __init__(self, spark: SparkSession, url: str, options: dict | None = None, ranges: dict | None = None):
+    def __init__(self, spark: SparkSession, url: str, options: dict | None = None, ranges: dict | None = None,
+                 parts: int = 16, order_by: str = "{key}"):
         self.spark, self.url, self.options, self.ranges = spark, url, options, ranges or {}
+        self.parts, self.order_by = parts, order_by
+
+    def _read(self, name: str) -> DataFrame:
+        key = RANGE_KEYS.get(name)
+        if key is None or name in self.ranges:
+            return jdbc_table_scan(self.spark, self.url, name, options=self.options, **self.ranges.get(name, {}))
+        numbers = isinstance(SOURCE_SCHEMAS[name][key].dataType, NumericType)
+        table = DatabaseTable(self.spark, self.url, name, key, self.options, None if numbers else self.order_by.format(key=key))
+        return table.read_numbers(self.parts) if numbers else table.read(table.ranges(self.parts))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
             raise AttributeError(name)
-        rows = jdbc_table_scan(self.spark, self.url, name, options=self.options, **self.ranges.get(name, {}))
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMAS[name]))
+        return self._read(name).select(*(F.col(f.name).cast(f.dataType) for f in SOURCE_SCHEMAS[name]))
 
 
 def jdbc_window_scan(spark: SparkSession, url: str, table: str, date_column: str, since: str, until: str,
