@@ -10,7 +10,7 @@ from vaxlake.operators import star as star_ops
 from vaxlake.plans import duck
 from vaxlake.plans.cleaning import cleaned_doses
 from vaxlake.session import checkpointed, new_run_dir
-from vaxlake.sources.lake import Lake
+from vaxlake.sources.lake import Lake, new_rows_by_key
 from vaxlake.sources.schemas import STAR_SCHEMA
 from vaxlake.sources.tables import SourceTables
 
@@ -97,31 +97,52 @@ def read_star_schema(lake: Lake) -> dict[str, DataFrame]:
     return {name: lake.read(name, STAR_SCHEMA[name]) for name in star_ops.STAR_TABLES}
 
 
+def _repeated_ids(table: DataFrame, new: DataFrame) -> int:
+    """Rows of ``table`` that share their id with a new one, beyond the new ones themselves."""
+    return table.join(new.select("id").distinct(), "id", "left_semi").count() - new.count()
+
+
 def update_star_schema(lake: Lake, cleaned: DataFrame, facilities: DataFrame) -> DataFrame:
     """Load further cleaned doses into a written star schema; returns what changed per table.
 
-    New people, vaccines, vaccinators and doses are added. A stored member is
-    corrected if one of its new doses has a smaller row id than all before, as
-    if all doses had been loaded at once. Ids derive from natural keys, so none
-    changes. Each table changes in one commit, the dose fact last; loading the
-    same doses again, also after a stop, changes nothing. A violated key raises.
+    New people, vaccines, vaccinators, facilities, places and doses are added. A
+    stored member is corrected if one of its new doses has a smaller row id than
+    all before, as if all doses had been loaded at once; only then is its table
+    written anew. Ids derive from natural keys, so none changes.
+
+    The keys of what is new are checked before anything is stored, and a violated
+    one raises and leaves every table as it was. Then each table changes in one
+    commit, the dose fact last; loading the same doses again, also after a stop,
+    changes nothing.
     """
     before = read_star_schema(lake)
     counts = {name: [table.count()] * 2 + [0] for name, table in before.items()}
+    after, new = dict(before), {}
     members = {"dim_persona": star_ops.person_members, "dim_profesional": star_ops.professional_members}
     for name, find in members.items():
-        merged = checkpointed(star_ops.merge_members(lake.read(name), find(cleaned)))
-        rows, new = merged.agg(F.count("*"), F.count_if("nuevo")).first()
-        stored = counts[name][0]
-        counts[name] = [stored, rows, new - (rows - stored)]
-        if new:
-            lake.replace(name, merged.drop("nuevo"))
-    for name, key, found in (("dim_vacuna", "id", star_ops.vaccine_dimension(cleaned)),
+        after[name] = checkpointed(star_ops.merge_members(lake.read(name), find(cleaned)))
+        new[name] = after[name].where("nuevo").drop("nuevo")
+        rows, changed = after[name].agg(F.count("*"), F.count_if("nuevo")).first()
+        counts[name] = [counts[name][0], rows, changed - (rows - counts[name][0])]
+    for name, key, found in (("dim_establecimiento", "id", star_ops.facility_dimension(facilities)),
+                             ("dim_dpa_geografico", "id", star_ops.geography_dimension(facilities)),
+                             ("dim_vacuna", "id", star_ops.vaccine_dimension(cleaned)),
                              ("fact_vacunacion", "id_vac_depu", star_ops.dose_fact(cleaned, facilities))):
-        counts[name][1] += lake.append_new_keys(name, found, [key]).count()
-    broken = star_ops.star_integrity(read_star_schema(lake)).where("violaciones > 0").collect()
-    if broken:
-        raise ValueError(f"the star schema has violated keys: {broken}")
+        new[name] = checkpointed(new_rows_by_key(found.select(before[name].columns), before[name], [key]))
+        after[name] = before[name].unionByName(new[name])
+        counts[name][1] += new[name].count()
+
+    broken = [(r.regla, r.violaciones) for r in star_ops.foreign_key_violations(after | {"fact_vacunacion": new["fact_vacunacion"]}).collect()]
+    broken += [(f"pk_duplicado {name}", _repeated_ids(after[name], rows)) for name, rows in new.items()]
+    broken += [(f"pk_nulo {name}", rows.where("id is null").count()) for name, rows in new.items()]
+    if broken := [rule for rule in broken if rule[1]]:
+        raise ValueError(f"the new doses violate keys of the star schema: {broken}")
+
+    for name, rows in new.items():
+        if counts[name][2]:
+            lake.replace(name, after[name].drop("nuevo"))
+        elif counts[name][1] > counts[name][0]:
+            lake.append(name, rows)
     return lake.spark.createDataFrame(
         [(name, *c) for name, c in counts.items()], "tabla string, filas_antes long, filas long, actualizadas long")
 
