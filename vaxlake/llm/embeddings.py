@@ -87,7 +87,10 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     of ``cosine`` or more. A component's id is the smallest id that links reach,
     and ``kept`` marks its row. A vector links with nothing if its label is null
     or if it is null, empty or zero or holds a null, infinite or undefined value.
+    A tile takes 32,767 rows at most.
     """
+    if tile_rows > np.iinfo(np.int16).max:
+        raise ValueError(f"tile_rows is {tile_rows}; places within a tile are 16-bit numbers")
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(label).alias("label"), F.col(embedding).alias("v"))
     usable = F.coalesce(
         F.col("label").isNotNull() & F.exists("v", lambda x: x != 0)

@@ -62,7 +62,9 @@ def _words(texts: list[str]) -> Words:
         texts = [t.lower() for t in texts]
         joined = "".join(f"\n{t}\n" for t in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = (points >= 0x61) & (points <= 0x7A) | (points >= 0xAA) & ((points < 0x2000) | (points >= 0x3040))
+    # Beyond ASCII all but punctuation and signs; between those stand Glagolitic, Coptic, Georgian, Tifinagh and Ethiopic.
+    letter = (points >= 0x61) & (points <= 0x7A) | (points >= 0xAA) & (
+        (points < 0x2000) | (points >= 0x2C00) & (points < 0x2E00) | (points >= 0x3040))
     shown = np.where(letter, points, 32)
     mixed = np.zeros(len(points), np.uint32)
     mixed[1:-1] = shown[:-2] * 0x9E3779B1 ^ shown[1:-1] * 0x85EBCA6B ^ shown[2:] * 0xC2B2AE35
@@ -138,7 +140,7 @@ def label_words(model: Model, texts: list[str], penalty: float = SWITCH_PENALTY)
     """For each text the number of the best language of each of its words."""
     words = _words(texts)
     if not len(words.starts) or not model.languages:
-        return [np.zeros(0, np.int8) for _ in texts]
+        return [np.zeros(0, np.int16) for _ in texts]
     score = np.add.reduceat(model.scores[words.buckets], words.starts, axis=0)
     allowed = model.scripts[words.scripts]
     score -= 1e4 * (~allowed & allowed.any(axis=1)[:, None])
@@ -147,14 +149,14 @@ def label_words(model: Model, texts: list[str], penalty: float = SWITCH_PENALTY)
     first = (np.cumsum(words.sizes) - words.sizes)[order]
     active = np.searchsorted(-words.sizes[order], -np.arange(words.sizes.max()), side="left")
     best = np.zeros((len(texts), len(model.languages)), np.float32)
-    came = np.empty(score.shape, np.int8)
-    own = np.arange(len(model.languages), dtype=np.int8)
+    came = np.empty(score.shape, np.int16)
+    own = np.arange(len(model.languages), dtype=np.int16)
     for step, n in enumerate(active):
         now = best[:n]
         switch = now.max(axis=1)[:, None] - penalty
         came[first[:n] + step] = np.where(now >= switch, own, now.argmax(axis=1)[:, None])
         best[:n] = np.maximum(now, switch) + score[first[:n] + step]
-    labels = np.empty(len(score), np.int8)
+    labels = np.empty(len(score), np.int16)
     state = best.argmax(axis=1)
     for step in range(len(active) - 1, -1, -1):
         at = first[:active[step]] + step
