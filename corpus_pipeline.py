@@ -44,8 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document in training order."""
-    return sentencepiece.encode(docs.select("doc_id", "source", "lang", "text"), sentencepiece.load_vocabulary()).drop("text")
+    """Piece ids of each document, in training order: by ``shard``, the number of its file, and ``row`` within that."""
+    shard = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    placed = docs.select("doc_id", "source", "lang", "text", shard.alias("shard"), F.col("_metadata.row_index").alias("row"))
+    encoded = sentencepiece.encode(placed, sentencepiece.load_vocabulary()).drop("text")
+    return encoded.repartitionByRange("shard", "row").sortWithinPartitions("shard", "row")
 
 
 STAGES = [
