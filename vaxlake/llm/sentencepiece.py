@@ -171,7 +171,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _blocks(batches, 0):
-            found = list(set().union(*(split_words(t.as_py()) for t in block[0])))
+            known: set[str] = set()
+            for value in block[0]:  # one text's words at a time
+                known.update(split_words(value.as_py()))
+            found = list(known)
             for at in range(0, len(found), 100_000):
                 part = found[at:at + 100_000]
                 yield pa.RecordBatch.from_arrays([pa.array([number] * len(part), pa.int64()), pa.array(part)],
