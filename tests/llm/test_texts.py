@@ -158,6 +158,22 @@ def test_edited_notices_before_an_exact_one():
     assert [(s["first_word"], s["words"], s["edits"]) for s in spans] == [(5 * i, 5, int(i < 5)) for i in range(6)]
 
 
+def test_edited_notices_in_a_row_are_all_found_in_long_texts():
+    # Made up for the test: intact and misspelt notices without anything between them.
+    notices = ["released under the mit license", "released undr the mit license", "relesed under the mit licence"]
+    n = 3000
+    text = " ".join(notices[i * i % 7 % 3] for i in range(n))
+    spans = licenses.scan_text(text, licenses.compile_notices())["spans"]
+    assert [(s["first_word"], s["edits"]) for s in spans] == [(5 * i, i * i % 7 % 3) for i in range(n)]
+
+
+def test_repeated_windows_are_exact_where_hashes_agree(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_WINDOWS", quality._WINDOWS.replace("xxhash64(x, get(w, i + 1), get(w, i + 2))", "length(x)"))
+    text = "aa b c dd e f aa b c gg h i dd e x"
+    found = quality.measures(spark.createDataFrame([(text,)], "text string")).first()
+    assert found.measures.n_repeat_words == 6
+
+
 def test_licence_phrases_and_edited_notices():
     found = {t: licenses.scan_text(t, licenses.compile_notices()) for t in TEXTS}
     both = found[TEXTS[10]]

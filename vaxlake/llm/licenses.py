@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -35,6 +36,8 @@ NOTICES = (
 )
 # One edit is allowed for each so many characters.
 CHARS_PER_EDIT = 12
+# A search covers so many notices' length at a time, so that time grows with the text, however often a notice repeats.
+_REGION = 8
 
 # ASCII letters and digits, and whatever isn't ASCII, make words.
 _TO_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -68,39 +71,53 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def _best_first(text: bytes, notice: Notice, at: int, end: int) -> list[tuple[int, int, int]]:
+    """Start, end and edits of the occurrences within a region, without overlap; better ones are taken first."""
+    found, parts = [], [(at, end)]
+    while parts:
+        at, end = parts.pop()
+        if end - at >= notice.size - notice.edits and (best := notice.pattern.search(text, at, end)):
+            found.append((best.start(), best.end(), sum(best.fuzzy_counts)))
+            parts += [(at, best.start()), (best.end(), end)]  # others can be on both sides of it
+    return sorted(found)
+
+
 def _near(text: bytes, notice: Notice) -> Iterator[tuple[int, int, int]]:
     """Start, end and edits of the notice's occurrences, from left to right, without overlap."""
     starts = sorted({at - offset for offset, seed in notice.seeds for at in _places(text, seed)})
-    done = 0
-    while starts:
-        low = starts.pop(0)
-        high = low + notice.size
-        while starts and starts[0] <= high:  # places that overlap are searched as one
-            high = starts.pop(0) + notice.size
-        at, end = max(done, low - notice.edits), high + notice.edits
-        # The best match comes first, wherever it stands; others can be on both sides of it.
-        found, parts = [], [(at, end)]
-        while parts:
-            at, end = parts.pop()
-            if end - at >= notice.size - notice.edits and (best := notice.pattern.search(text, at, end)):
-                found.append((best.start(), best.end(), sum(best.fuzzy_counts)))
-                parts += [(at, best.start()), (best.end(), end)]
-        yield from sorted(found)
-        done = max([done, *(x[1] for x in found)])
+    longest = notice.size + notice.edits
+    done = i = 0
+    while i < len(starts):
+        low = high = starts[i]
+        while i < len(starts) and starts[i] <= high:  # places that overlap are searched together
+            high = starts[i] + notice.size
+            i += 1
+        at, stop = max(done, low - notice.edits), high + notice.edits
+        while at < stop:
+            end = min(stop, at + _REGION * longest)
+            found = _best_first(text, notice, at, end)
+            if end < stop:  # the next region decides on what stands at this one's end
+                found = [x for x in found if x[1] <= end - longest]
+            yield from found
+            done = max([done, *(x[1] for x in found)])
+            at = stop if end == stop else max(done, end - 2 * longest)
 
 
 def scan_text(text: str | None, notices: list[Notice]) -> dict:
     """What ``scan`` returns for one text."""
     words = (text or "").encode("utf-8", "replace").translate(_TO_WORDS).split()
     plain = b" %s " % b" ".join(words)
-    spans = [{"label": label, "first_word": plain.count(b" ", 0, at), "words": phrase.count(" ") + 1, "edits": 0,
-              "exact": True}
+    spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)  # one before each word
+
+    def word_at(place: int) -> int:
+        return int(np.searchsorted(spaces, place, "right")) - 1
+
+    spans = [{"label": label, "first_word": word_at(at), "words": phrase.count(" ") + 1, "edits": 0, "exact": True}
              for phrase, label in PHRASES for at in _places(plain, b" %s " % phrase.encode())]
     best = 1.0 if spans else 0.0
     for notice in notices:
         for start, end, edits in _near(plain, notice):
-            first = plain.count(b" ", 0, start + (plain[start:start + 1] == b" ") + 1) - 1
-            spans.append({"label": notice.label, "first_word": max(first, 0),
+            spans.append({"label": notice.label, "first_word": word_at(start + (plain[start:start + 1] == b" ")),
                           "words": len(plain[start:end].split()), "edits": edits, "exact": False})
             best = max(best, 1 - edits / notice.size)
     return {"n_words": len(words), "spans": spans, "score": best}

@@ -52,14 +52,19 @@ def _between(value: Column, rule: Rule) -> Column:
 
 # Words in a window of three that occurs twice or more. Each window becomes one
 # number, hash bits on top and its position below, so that equal windows are
-# neighbours once sorted; the positions then say how many words they cover.
-# A text of under a million words keeps at least 44 hash bits.
+# neighbours once sorted. The words of those with an equal neighbour are then
+# compared, as different windows may share their hash bits in a very long text.
+# The positions say how many words the repeated windows cover.
 _WINDOWS = """sort_array(slice(transform(
     w, (x, i) -> shiftleft(xxhash64(x, get(w, i + 1), get(w, i + 2)), bits) | i), 1, greatest(n - 2, 0)))"""
-_REPEATED_AT = """sort_array(transform(
+_ALIKE = """sort_array(transform(
     filter(windows, (x, i) -> coalesce((x ^ get(windows, i - 1)) between 0 and mask, false)
                            or coalesce((x ^ get(windows, i + 1)) between 0 and mask, false)),
-    x -> x & mask))"""
+    x -> struct(array(get(w, cast(x & mask as int)), get(w, cast(x & mask as int) + 1), get(w, cast(x & mask as int) + 2)) as words,
+                x & mask as at)))"""
+_REPEATED_AT = """sort_array(transform(
+    filter(alike, (x, i) -> coalesce(x.words = get(alike, i - 1).words, false) or coalesce(x.words = get(alike, i + 1).words, false)),
+    x -> x.at))"""
 _COVERED = "aggregate(transform(at, (x, i) -> least(3L, coalesce(get(at, i + 1) - x, 3L))), 0L, (a, x) -> a + x)"
 
 
@@ -79,7 +84,7 @@ def measures(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter("lines", lambda x: x.rlike(f"[^{SPACE[1:]}")).alias("lines"))
     step = step.withColumn("bits", F.length(F.bin("n")))
     step = step.withColumns({"windows": F.expr(_WINDOWS), "mask": F.expr("shiftleft(1L, bits) - 1")})
-    step = step.withColumn("at", F.expr(_REPEATED_AT))
+    step = step.withColumn("alike", F.expr(_ALIKE)).withColumn("at", F.expr(_REPEATED_AT))
     stops = sorted({*STOP_WORDS, *(w.capitalize() for w in STOP_WORDS)})
     step = step.select(
         "row",
