@@ -201,6 +201,14 @@ def test_mixing_meets_targets(spark, docs):
     assert mixing.mix(docs.limit(0), F.lit(1)).count() == 0
 
 
+def test_vocabularies_with_probabilities_are_refused(monkeypatch):
+    import sentencepiece as library
+
+    monkeypatch.setattr(library.SentencePieceProcessor, "get_score", lambda self, i: -i / 7)
+    with pytest.raises(ValueError, match="byte-pair"):
+        sentencepiece.load_vocabulary()
+
+
 def test_pieces_match_the_library_and_decode(docs):
     from sentencepiece import SentencePieceProcessor
 

@@ -63,6 +63,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
                 scores[piece] = model.get_score(i)
     if any("\n" in p or " " in p.lstrip(" ") for p in ids):
         raise ValueError("the vocabulary has pieces that reach over the end of a word")
+    if any(score != int(score) for score in scores.values()):  # byte-pair models number their merges
+        raise ValueError("the vocabulary is not a byte-pair model: its scores are probabilities, not an order of merges")
     places = np.searchsorted(np.sort([-s for s in scores.values()]), [-s for s in scores.values()])
     return Vocabulary(ids, dict(zip(scores, map(int, places))), [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
