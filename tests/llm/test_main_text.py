@@ -24,6 +24,13 @@ def test_blocks_of_odd_pages():
     assert [block.text for block in deep] == ["deep"]
 
 
+def test_network_sees_whole_blocks():
+    start = "word " * 1000
+    plain, words, digits = (main_text._inputs(main_text.read_blocks(f"<p>{start}{end}</p>"))[0] for end in ("word " * 500, "other " * 500, "1234 " * 500))
+    kinds = slice(main_text._PATH, main_text._PATH + main_text._WORDS)
+    assert not np.allclose(plain[kinds], words[kinds]) and plain[-1] == 0 and digits[-1] > 0.2
+
+
 def test_gradients_match_small_steps():
     rng = np.random.default_rng(1)
     network, sizes = main_text.Network(seed=3), np.array([5, 3, 3, 1])
