@@ -67,6 +67,18 @@ def test_compaction(spark):
     assert sorted(spark.read.parquet(f"{run}/out").collect()) == sorted(spark.read.parquet(f"{run}/in").collect())
 
 
+def test_large_data_is_compacted_into_more_files(spark, monkeypatch):
+    monkeypatch.setattr("vaxlake.sources.files.LARGEST_FILE", 10_000, raising=False)
+    run = new_run_dir(spark, "test-compact-large")
+    rows = spark.range(20_000)
+    rows.write.parquet(f"{run}/in")
+    assert compact_parquet(spark, f"{run}/in", f"{run}/out", 2)
+    lake = _lake(spark)
+    lake.append("t", rows)
+    for after in (spark.read.parquet(f"{run}/out"), compact_table(lake, "t", 1), compact_table(lake, "t", 1, cluster_by="id")):
+        assert len(after.inputFiles()) > 4 and sorted(r.id for r in after.collect()) == list(range(20_000))
+
+
 def test_compact_table_keeps_rows(spark):
     lake = _lake(spark)
     for i in range(5):

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vaxlake.functions import strip_ws
 
+# A larger file of a compacted dataset is split, as one task holds and writes a whole file.
+LARGEST_FILE = 32 << 20
+
 # Marker for NULL in CSV files, distinct from the quoted empty string.
 CSV_NULL = "\\N"
 
@@ -30,11 +33,18 @@ def has_parquet_files(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def files_needed(spark: SparkSession, folder: str, least: int) -> int:
+    """``least``, or more if the data of ``folder`` would make files of more than ``LARGEST_FILE`` bytes."""
+    p, fs = _fs(spark, folder)
+    return max(least, -(-fs.getContentSummary(p).getLength() // LARGEST_FILE))
+
+
 def compact_parquet(spark: SparkSession, input_dir: str, output_path: str, num_files: int) -> bool:
     """Merge a folder of Parquet files into ``num_files`` files at another path.
 
-    The input files stay in place. An empty or missing folder writes nothing
-    and returns False. The file count changes the layout only, never the rows.
+    Large folders give more files, none much larger than ``LARGEST_FILE``. The
+    input files stay in place. An empty or missing folder writes nothing and
+    returns False. The file count changes the layout only, never the rows.
     """
     src = input_dir.rstrip("/")
     dst = output_path.rstrip("/")
@@ -42,7 +52,7 @@ def compact_parquet(spark: SparkSession, input_dir: str, output_path: str, num_f
         raise ValueError("the output path must lie outside the input folder")
     if not has_parquet_files(spark, src):
         return False
-    spark.read.parquet(src).repartition(num_files).write.mode("errorifexists").parquet(dst)
+    spark.read.parquet(src).repartition(files_needed(spark, src, num_files)).write.mode("errorifexists").parquet(dst)
     return True
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vaxlake.sources.files import files_needed
+
 
 class Lake:
     """Parquet tables under one root folder, addressed by name."""
@@ -56,8 +58,12 @@ class Lake:
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/v{version:06d}"
 
+    def current_path(self, name: str) -> str:
+        """Folder of the table's current version."""
+        return self._version_path(name, self._version(name))
+
     def _batches(self, name: str) -> list[str]:
-        current = self._version_path(name, self._version(name))
+        current = self.current_path(name)
         return [f"{current}/{b}" for b in self._folders(current, "b-")]
 
     def last_batch_id(self, name: str) -> str | None:
@@ -180,7 +186,7 @@ def _generated_id() -> str:
 
 
 def compact_table(lake: Lake, name: str, num_files: int, cluster_by: str | None = None) -> DataFrame:
-    """Rewrite a table's committed batches as ``num_files`` files, all or nothing.
+    """Rewrite a table's committed batches as ``num_files`` files, or more if they would be very large, all or nothing.
 
     Appends (one folder per batch, one per micro-batch for streams) leave many
     small folders; compacting keeps listing and scan planning cheap. The new
@@ -189,6 +195,7 @@ def compact_table(lake: Lake, name: str, num_files: int, cluster_by: str | None
     sorts the rows by a column, so that scans that filter on it skip files.
     """
     rows = lake.read(name)
+    num_files = files_needed(lake.spark, lake.current_path(name), num_files)
     if cluster_by is None:
         rows = rows.repartition(num_files)
     else:
