@@ -27,6 +27,14 @@ def test_one_edit_pairs_match_all_pairs(spark):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_texts_are_dealt_once_for_each_shorter_form(spark):
+    from vaxlake.operators.similar import shortened
+
+    texts = spark.createDataFrame([("abcd",), ("aab",), ("é",), ("",)], "t string")
+    got = {r.t: sorted(r.k) for r in texts.select("t", shortened("t").alias("k")).collect()}
+    assert got == {"abcd": ["abc", "abcd", "abd", "acd", "bcd"], "aab": ["aa", "aab", "ab"], "é": ["", "é"], "": [""]}
+
+
 def test_nearest_texts(spark):
     values = spark.createDataFrame([("a", "PERUANO"), ("a", "ÑANDU"), ("a", ""), ("b", "PERUANO"), ("a", "QQQ")], "g string, v string")
     known = spark.createDataFrame([("a", "PERUANA"), ("a", "NANDÚ"), ("a", "PERU"), ("a", "")], "g string, c string")

@@ -10,36 +10,34 @@ import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 EARTH_RADIUS = 6_371_008.8  # metres
 
 
+def shortened(text: str) -> Column:
+    """A text and what is left of it without one of its characters, each once."""
+    places = F.slice(F.sequence(F.lit(1), F.length(text) + 1), 1, F.length(text))  # none for an empty text
+    without = F.transform(places, lambda i: F.concat(F.substring(F.col(text), F.lit(1), i - 1), F.substring(F.col(text), i + 1, F.length(text))))
+    return F.array_distinct(F.concat(without, F.array(text)))
+
+
 def one_edit_pairs(values: DataFrame, group: list[str], text: str, carry: str) -> DataFrame:
     """Unordered pairs of texts in one ``group`` that differ by one replaced, inserted or deleted character.
 
     ``values`` has each text once for a group. The result has ``text`` and
-    ``carry`` of both, as ``_a`` and ``_b``, the smaller text first. Two texts
-    differ in one place exactly if they are equal without the character there,
-    and in one insertion if one is the other without some character. So a key
-    brings together at most one text for each character of the alphabet.
+    ``carry`` of both, as ``_a`` and ``_b``, the smaller text first. Each text
+    is dealt to itself and to what is left without one of its characters. Texts
+    one edit apart meet there exactly once, and few others do: at most one for
+    each place and character of the alphabet.
     """
-    own, size = F.struct(F.col(text).alias("t"), F.col(carry).alias("n")), F.length(text)
-    places = F.slice(F.sequence(F.lit(1), size + 1), 1, size)  # none for an empty text
-    without = F.transform(places, lambda i: F.concat(F.substring(F.col(text), F.lit(1), i - 1), F.substring(F.col(text), i + 1, F.length(text))))
-    # Place -1: a text as it is, and the longer ones that it could be shortened from.
-    keys = F.concat(
-        F.transform(without, lambda left, i: F.struct(i.alias("at"), left.alias("left"), F.lit(True).alias("longer"))),
-        F.transform(F.array_distinct(without), lambda left: F.struct(F.lit(-1).alias("at"), left.alias("left"), F.lit(True).alias("longer"))),
-        F.array(F.struct(F.lit(-1).alias("at"), F.col(text).alias("left"), F.lit(False).alias("longer"))))
-    spread = values.select(*group, own.alias("own"), F.explode(keys).alias("k"))
-    met = (spread.groupBy(*group, "k.at", "k.left").agg(F.collect_list(F.struct("k.longer", "own")).alias("met"))
-           .where(F.size("met") > 1))
+    own = F.struct(F.col(text).alias("t"), F.col(carry).alias("n"))
+    spread = values.select(*group, own.alias("own"), F.explode(shortened(text)).alias("__left"))
+    met = spread.groupBy(*group, "__left").agg(F.collect_list("own").alias("met")).where(F.size("met") > 1)
     pairs = F.flatten(F.transform("met", lambda x: F.transform(
-        F.filter("met", lambda y: (x.own.t < y.own.t) & ((F.col("at") >= 0) | (x.longer != y.longer))),
-        lambda y: F.struct(x.own.alias("a"), y.own.alias("b")))))
+        F.filter("met", lambda y: (x.t < y.t) & (F.levenshtein(x.t, y.t) == 1)), lambda y: F.struct(x.alias("a"), y.alias("b")))))
     return met.select(*group, F.explode(pairs).alias("p")).select(
         *group, F.col("p.a.t").alias(f"{text}_a"), F.col("p.b.t").alias(f"{text}_b"),
         F.col("p.a.n").alias(f"{carry}_a"), F.col("p.b.n").alias(f"{carry}_b"))
