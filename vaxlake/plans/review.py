@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaxlake.functions import calendar_date, is_national, luhn_valid10, norm, pad_if_national, real_date, surrogate_id
@@ -26,17 +26,32 @@ def _known_codes(facilities: DataFrame, name: str) -> DataFrame:
     return facilities.select(F.col("uni_codigo").alias(name)).where(F.col(name).isNotNull()).distinct()
 
 
+def _row_hash(columns: list[str]) -> dict[str, Column]:
+    """128 bits that are the same for equal rows only; hashing skips nulls, so it also gets where they are."""
+    return {f"__h{i}": F.xxhash64(F.lit(i), *columns, *map(F.isnull, columns)) for i in range(2)}
+
+
+def _later_doses(doses: DataFrame, row: dict[str, Column]) -> DataFrame:
+    """The hashes ``row`` of the doses whose landing key another dose with a smaller id has too."""
+    key = {f"__k_{c}": calendar_date(c) if c == "fecha_aplicacion" else F.col(c) for c in LANDING_KEY}
+    keyed = doses.select(*[c.alias(name) for name, c in (key | row).items()], id_as_number().alias("__id"))
+    shared = keyed.groupBy(*key).agg(F.min("__id").alias("__first"), F.max("__id").alias("__last")).where("__last > __first")
+    same = reduce(and_, [keyed[name].eqNullSafe(shared[name]) for name in key])
+    return keyed.join(shared, same).where("__id > __first").select(*row).distinct().withColumn("__later", F.lit(True))
+
+
 def mark_doses(doses: DataFrame, facilities: DataFrame, lookups: DataFrame) -> DataFrame:
     """``doses`` with ``marcas``, the rules that each row breaks, joined by commas.
 
     Equal rows are counted and judged once, so that many copies of a row don't
-    meet in one task; all but one of them are marked as repeated.
+    meet in one task; all but one of them are marked as repeated. Whole rows are
+    shuffled once, by their hash. Those that share a landing key are found
+    from the key, the id and the hash alone.
     """
-    columns = doses.columns
-    rows = doses.groupBy(*columns).agg(F.count("*").alias("__n"))
-    key = {f"__k_{c}": calendar_date(c) if c == "fecha_aplicacion" else F.col(c) for c in LANDING_KEY}
-    first = doses.groupBy(*[c.alias(name) for name, c in key.items()]).agg(F.min(id_as_number()).alias("__first"))
-    rows = rows.join(first, reduce(and_, [c.eqNullSafe(F.col(name)) for name, c in key.items()]), "left")
+    columns, row = doses.columns, _row_hash(doses.columns)
+    rows = doses.groupBy(*[c.alias(name) for name, c in row.items()]).agg(
+        F.first(F.struct(*columns)).alias("__row"), F.count("*").alias("__n"))
+    rows = rows.join(_later_doses(doses, row), list(row), "left").select("__row.*", "__n", "__later")
     rows = map_vaccine(rows, lookups, out="__vaccine").join(_known_codes(facilities, "__code"), F.col("unicodigo") == F.col("__code"), "left")
 
     person, kind = norm("num_iden"), norm("tipo_iden")
@@ -45,7 +60,7 @@ def mark_doses(doses: DataFrame, facilities: DataFrame, lookups: DataFrame) -> D
     given = real_date("fecha_aplicacion")
     broken = {"SIN_IDENTIFICACION": missing, "CEDULA_INVALIDA": ~missing & is_national(kind) & ~valid, "SIN_FECHA": given.isNull(),
               "ANTES_DE_NACER": given < real_date("fecha_nacimiento"), "UNICODIGO_DESCONOCIDO": F.col("__code").isNull(),
-              "SIN_VACUNA": F.col("__vaccine") == UNKNOWN_VACCINE, "REPETIDA": F.col("__copy") > 1, "DUPLICADA": id_as_number() > F.col("__first")}
+              "SIN_VACUNA": F.col("__vaccine") == UNKNOWN_VACCINE, "REPETIDA": F.col("__copy") > 1, "DUPLICADA": F.col("__later")}
     copies = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n"))))
     marks = F.concat_ws(",", *[F.when(rule, F.lit(mark)) for mark, rule in broken.items()])
     return copies.select(*columns, marks.alias("marcas"))
