@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vaxlake.plans.reports import daily_doses
@@ -74,6 +75,23 @@ def test_replayed_epoch_lands_once(spark):
     assert sorted(doses.daily_result(daily).collect(), key=str) == sorted(daily_doses(both).collect(), key=str)
 
 
+@pytest.mark.parametrize("start,table", [(doses.start_landing, doses.LANDED), (doses.start_daily_counts, doses.DAILY_PERSONS)])
+def test_large_micro_batches_are_shuffled_to_more_tasks(spark, monkeypatch, start, table):
+    monkeypatch.setattr(doses, "ROWS_A_TASK", 2, raising=False)
+    run = new_run_dir(spark, "test-large-batch")
+    _rows(spark, [(1 + i % 28, "000001", str(i), "1") for i in range(200)]).coalesce(1).write.parquet(f"{run}/in")
+    lake, partitions = Lake(spark, f"{run}/lake"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that each partition with rows is a file
+    try:
+        start(spark, f"{run}/in", lake, f"{run}/cp").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    landed = lake.read(table)
+    assert landed.count() == 200
+    assert len(landed.inputFiles()) > 5 * int(partitions)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_month_ranges_reach_the_scan(spark):
     """Only touched months are read, also when a late row lies years before the others."""
     months = [dt.date(2021, 12, 1), dt.date(2022, 1, 1), dt.date(2019, 5, 1), None]

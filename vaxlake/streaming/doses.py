@@ -12,6 +12,8 @@ arrive.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -32,6 +34,8 @@ DAILY_COUNTS = "stream_daily_counts"
 DAILY_PERSONS = "stream_daily_persons"
 DAILY_RESULT = "stream_daily_result"
 DAILY_SCHEMA = "unicodigo string, fecha date, dosis bigint, personas bigint, mes date"
+# About how many rows of a micro-batch one task gets from a shuffle.
+ROWS_A_TASK = 100_000
 
 
 def dose_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -46,21 +50,38 @@ def _epoch(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+@contextmanager
+def enough_partitions(batch: DataFrame) -> Iterator[None]:
+    """While this is open, shuffles have at least one partition for every ``ROWS_A_TASK`` rows of ``batch``.
+
+    After a long stop a micro-batch can be very large, and adaptive execution
+    only merges the partitions of an aggregation, it doesn't split them.
+    """
+    conf, name = batch.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, str(max(int(before), -(-batch.count() // ROWS_A_TASK))))
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 def land_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int, table: str = LANDED) -> None:
     """Append the micro-batch's rows whose landing key is new; one row per key within the batch."""
     if lake.has_batch(table, _epoch(epoch_id)):
         return
     rows = to_calendar_dates(batch)
     one = keep_first_by_key(rows, {f"__k{i}": F.col(k) for i, k in enumerate(LANDING_KEY)}, id_as_number())
-    one = one.persist()
-    try:
-        new = one
-        if lake.exists(table):
-            target = lake.read(table, LANDED_EVENTS).where(in_months("fecha_aplicacion", touched_months(one, "fecha_aplicacion")))
-            new = new_rows_by_key(one, target, LANDING_KEY, null_safe=True)
-        lake.append(table, new.sortWithinPartitions("fecha_aplicacion"), batch_id=_epoch(epoch_id))
-    finally:
-        one.unpersist()
+    with enough_partitions(batch):
+        one = one.persist()
+        try:
+            new = one
+            if lake.exists(table):
+                target = lake.read(table, LANDED_EVENTS).where(in_months("fecha_aplicacion", touched_months(one, "fecha_aplicacion")))
+                new = new_rows_by_key(one, target, LANDING_KEY, null_safe=True)
+            lake.append(table, new.sortWithinPartitions("fecha_aplicacion"), batch_id=_epoch(epoch_id))
+        finally:
+            one.unpersist()
 
 
 def touched_months(batch: DataFrame, column: str) -> list[dt.date | None]:
@@ -101,11 +122,12 @@ def daily_micro_batch(lake: Lake, batch: DataFrame, epoch_id: int) -> None:
     """Fold one micro-batch into the daily state: partial dose counts and first-seen persons."""
     d = real_date("fecha_aplicacion")
     rows = batch.where(d.isNotNull()).select("unicodigo", d.alias("fecha"), person_id().alias("persona"))
-    rows = rows.persist()
-    try:
-        _fold_daily(lake, rows, _epoch(epoch_id))
-    finally:
-        rows.unpersist()
+    with enough_partitions(batch):
+        rows = rows.persist()
+        try:
+            _fold_daily(lake, rows, _epoch(epoch_id))
+        finally:
+            rows.unpersist()
 
 
 def _fold_daily(lake: Lake, rows: DataFrame, e: str) -> None:
