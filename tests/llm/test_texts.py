@@ -73,6 +73,21 @@ def test_repeated_passages_within_longer_lines(spark):
                    5: "Last.", 6: "Kept.\n\nown", 7: rows[6][1], 8: "Own."}
 
 
+def test_windows_are_found_once(spark, docs):
+    # A job before the result is written would find them an additional time.
+    spark.sparkContext.setJobGroup("line-windows", "building the query")
+    try:
+        lines.drop_repeated_lines(docs)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("line-windows")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_sentences_have_the_words_of_plain_python(docs):
+    for r in docs.select("text", lines._counted(F.col("text")).alias("at")).collect():
+        assert sum(x.words for x in r["at"] or []) == len(ascii_words(r.text))
+
+
 def test_removed_lines_always_stay_somewhere(docs):
     got = lines.drop_repeated_lines(docs)
     assert got.columns == docs.columns and got.count() == docs.count()
